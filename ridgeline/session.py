@@ -91,3 +91,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
 def ensure_local_dir(path: str) -> None:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(hpath, True).close()
