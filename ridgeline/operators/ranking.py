@@ -266,9 +266,15 @@ def _adjacency_kinds(adj: DataFrame) -> DataFrame:
 
 
 def adjacency_graph(adj: DataFrame, dead_links: str = "vertex", teleport: float = 0.15,
-                    salt_edges: int = DEFAULT_SALT_EDGES, num_partitions: int | None = None) -> RankGraph:
+                    salt_edges: int = DEFAULT_SALT_EDGES, num_partitions: int | None = None,
+                    materialize: bool = True) -> RankGraph:
     """Rank layout of an adjacency graph ``page, links`` (distinct links):
-    each edge weighted ``1 / out_degree``."""
+    each edge weighted ``1 / out_degree``. With ``materialize`` the graph is
+    checkpointed first, so that however costly its derivation (HTML
+    parsing), it runs once for the edge and vertex layouts."""
+    if materialize:
+        checkpoint_dir(adj.sparkSession)
+        adj = adj.checkpoint(eager=True)
     edges = to_edges(adj).withColumn("weight", F.lit(1.0) / F.col("out_degree"))
     return prepare_graph(edges, _adjacency_kinds(adj), dead_links, teleport, salt_edges, num_partitions)
 
