@@ -204,18 +204,26 @@ def latest_versions(valid_obs: DataFrame, prior: DataFrame | None = None) -> Dat
     ``valid_obs`` are typed valid rows; identity is station, date, element
     and observation time (null equals null, as in any grouping). Keeps the
     version with the latest ``received_at`` (ties: the largest value) and
-    counts all versions. ``prior`` is an earlier result of this function; it
-    is merged in as if its rows had been seen again, so applying the feed in
-    batches in arrival order gives the same table and an older arrival never
-    replaces a newer one."""
+    counts all versions. ``prior`` is an earlier result of this function and
+    is merged in (see :func:`merge_versions`)."""
     fresh = valid_obs.select(
         *READING_IDENTITY, "value", "received_at", "source_file", F.lit(1).cast("long").alias("versions")
     )
-    if prior is not None:
-        fresh = fresh.unionByName(prior.select(*fresh.columns))
+    return merge_versions(fresh, prior) if prior is not None else merge_versions(fresh)
+
+
+def merge_versions(*tables: DataFrame) -> DataFrame:
+    """Merge tables of newest versions (or raw versions with ``versions``
+    1). The newest arrival wins whatever the merge order, so applying the
+    feed in batches gives the same table and an older arrival never
+    replaces a newer one."""
+    columns = [*READING_IDENTITY, "value", "received_at", "source_file", "versions"]
+    stacked = tables[0].select(*columns)
+    for t in tables[1:]:
+        stacked = stacked.unionByName(t.select(*columns))
     order = F.struct("received_at", "value")
     payload = F.struct("value", "received_at", "source_file")
-    merged = fresh.groupBy(*READING_IDENTITY).agg(
+    merged = stacked.groupBy(*READING_IDENTITY).agg(
         F.max_by(payload, order).alias("latest"), F.sum("versions").cast("long").alias("versions")
     )
     return merged.select(

@@ -1,0 +1,179 @@
+"""Stored tables kept current as new delivery files arrive.
+
+A :class:`VersionedStore` is a folder of table versions. Merging a batch of
+new files writes the next version of the table together with the list of
+files it has absorbed, and then a commit marker; readers and restarts only
+see committed versions. A run killed mid-merge therefore leaves the last
+committed version in force, and files already absorbed are skipped by an
+anti-join against the stored list, so none is merged twice.
+
+Three stores are built on it:
+
+* station TMIN/TMAX totals, merged per delivery file without rescanning old
+  files (:func:`merge_station_totals`);
+* the wiki link graph, merged per dump chunk (:func:`merge_link_chunks`);
+* the newest version of each observation (:func:`merge_latest_observations`).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ridgeline.operators import links, stations
+from ridgeline.plans.tables import load_table
+from ridgeline.session import list_dir, scratch_path, touch
+from ridgeline.sources import observations as obs_io
+
+_VERSION = "v-"
+
+
+class VersionedStore:
+    """Versions of one table plus the names of the input files absorbed."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def version(self) -> int:
+        """The last committed version (0 when nothing is stored)."""
+        names = [n for n in list_dir(self.spark, f"{self.path}/_commits") if n.startswith(_VERSION)]
+        return max((int(n[len(_VERSION):]) for n in names), default=0)
+
+    def table(self) -> DataFrame | None:
+        v = self.version()
+        return self.spark.read.parquet(f"{self.path}/table/{_VERSION}{v:06d}") if v else None
+
+    def merged_files(self) -> DataFrame | None:
+        v = self.version()
+        return self.spark.read.parquet(f"{self.path}/files/{_VERSION}{v:06d}") if v else None
+
+    def unseen(self, rows: DataFrame, file_col: str) -> DataFrame:
+        """Rows of files not yet absorbed."""
+        seen = self.merged_files()
+        if seen is None:
+            return rows
+        return rows.join(seen.select(F.col("file").alias(file_col)), file_col, "left_anti")
+
+    def commit(self, table: DataFrame, new_files: DataFrame) -> int:
+        """Write the next version and its file list, then mark it
+        committed."""
+        v = self.version() + 1
+        table.write.mode("overwrite").parquet(f"{self.path}/table/{_VERSION}{v:06d}")
+        files = new_files.select("file").distinct()
+        seen = self.merged_files()
+        if seen is not None:
+            files = seen.unionByName(files).distinct()
+        files.write.mode("overwrite").parquet(f"{self.path}/files/{_VERSION}{v:06d}")
+        touch(self.spark, f"{self.path}/_commits/{_VERSION}{v:06d}")
+        return v
+
+
+def _merge(store: VersionedStore, rows: DataFrame, file_col: str, summarize, combine) -> int:
+    new = store.unseen(rows, file_col).persist()
+    try:
+        if new.limit(1).count() == 0:
+            return store.version()
+        fresh = summarize(new)
+        prior = store.table()
+        table = fresh if prior is None else combine(prior, fresh)
+        return store.commit(table, new.select(F.col(file_col).alias("file")))
+    finally:
+        new.unpersist()
+
+
+def merge_station_totals(store: VersionedStore, raw: DataFrame) -> int:
+    """Merge the totals of the raw feed rows of new ``source_file`` values
+    into the stored per-station TMIN/TMAX sums and counts."""
+    def summarize(new: DataFrame) -> DataFrame:
+        return stations.station_totals(stations.temperature_readings(new))
+
+    def combine(prior: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stations.merge_totals(prior, fresh)
+
+    return _merge(store, raw, "source_file", summarize, combine)
+
+
+def station_means_from_store(store: VersionedStore) -> DataFrame:
+    """Means derived on demand from the stored totals."""
+    return stations.means_from_totals(store.table())
+
+
+def merge_link_chunks(store: VersionedStore, dump: DataFrame) -> int:
+    """Merge the kept lines of new ``dump_file`` chunks into the stored
+    adjacency table; a page's links become the union over its lines."""
+    def summarize(new: DataFrame) -> DataFrame:
+        return links.merge_links(links.page_links(new).select("page", "links"))
+
+    def combine(prior: DataFrame, fresh: DataFrame) -> DataFrame:
+        return links.merge_links(prior.unionByName(fresh))
+
+    return _merge(store, dump, "dump_file", summarize, combine)
+
+
+def merge_latest_observations(store: VersionedStore, raw: DataFrame) -> int:
+    """Merge the valid rows of new ``source_file`` values into the table of
+    newest versions; an older arrival never replaces a newer one."""
+    def summarize(new: DataFrame) -> DataFrame:
+        return stations.latest_versions(obs_io.parse_observations(new))
+
+    def combine(prior: DataFrame, fresh: DataFrame) -> DataFrame:
+        return stations.merge_versions(prior, fresh)
+
+    return _merge(store, raw, "source_file", summarize, combine)
+
+
+def arrival_batches(rows: DataFrame, batches: int = 3, file_col: str = "source_file",
+                    order_col: str = "received_at") -> list[DataFrame]:
+    """Split rows into ``batches`` groups of whole files in arrival order
+    (by each file's smallest ``order_col``), to replay deliveries. Only the
+    ``batches - 1`` cut points reach the driver."""
+    first = rows.groupBy(file_col).agg(F.min(order_col).alias("_first"))
+    key = F.unix_micros("_first") if dict(first.dtypes)["_first"].startswith("timestamp") else F.col("_first")
+    keyed = first.select(file_col, key.cast("double").alias("_t"))
+    cuts = keyed.approxQuantile("_t", [i / batches for i in range(1, batches)], 0.0) if batches > 1 else []
+    tag = F.lit(0)
+    for c in cuts:
+        tag = tag + (F.col("_t") > F.lit(c)).cast("int")
+    tagged = keyed.select(file_col, tag.alias("_batch"))
+    with_batch = rows.join(tagged, file_col)
+    return [with_batch.filter(F.col("_batch") == b).drop("_batch") for b in range(batches)]
+
+
+# --- queries over a data folder -------------------------------------------
+
+def station_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed's deliveries in three arrival batches into a new
+    store (the last batch twice, as a restart would); the stored totals."""
+    raw = load_table(spark, data_dir, "observations")
+    store = VersionedStore(spark, scratch_path(spark, "station-totals"))
+    parts = arrival_batches(raw, 3)
+    for part in parts:
+        merge_station_totals(store, part)
+    merge_station_totals(store, parts[-1])
+    table = store.table()
+    return table if table is not None else stations.station_totals(stations.temperature_readings(raw))
+
+
+def link_graph_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the dump's chunks in three batches into a new store (the
+    first again, as a restart would); the stored graph."""
+    dump = links.split_dump_lines(load_table(spark, data_dir, "page_dump").select("line_id", "dump_file", "line"))
+    store = VersionedStore(spark, scratch_path(spark, "link-graph"))
+    parts = arrival_batches(dump, 3, file_col="dump_file", order_col="line_id")
+    for part in parts:
+        merge_link_chunks(store, part)
+    merge_link_chunks(store, parts[0])
+    table = store.table()
+    return table if table is not None else links.merge_links(links.page_links(dump).select("page", "links"))
+
+
+def observation_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the feed in three arrival batches into a table of newest
+    versions; the stored table."""
+    raw = load_table(spark, data_dir, "observations")
+    store = VersionedStore(spark, scratch_path(spark, "observation-latest"))
+    for part in arrival_batches(raw, 3):
+        merge_latest_observations(store, part)
+    table = store.table()
+    return table if table is not None else stations.latest_versions(obs_io.parse_observations(raw))
