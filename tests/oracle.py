@@ -39,7 +39,7 @@ def _norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if isinstance(v, datetime.datetime):
