@@ -30,7 +30,8 @@ Execution plan of one step, designed so the edge table never moves:
   vertex across steps;
 * the step's table is checkpointed to the session's checkpoint folder, which
   cuts the lineage (the plan does not grow with the step count) and survives
-  the loss of executors; the dangling mass is a one-row aggregate of it.
+  the loss of executors; the dangling mass and the step summary are
+  observed while it is written, so each step is a single Spark job.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators.graph import link_targets, to_edges
@@ -122,30 +123,42 @@ class RankGraph:
             F.explode(F.sequence(F.lit(0), F.col("salts") - F.lit(1))).alias("salt"),
             "rank",
         )
+        # The edges stay where they are: the sent ranks are shuffled to the
+        # edges' (src, salt) partitions and hashed there, per partition. The
+        # edge table is never broadcast or re-shuffled, whatever its size.
         contributions = (
-            self.edges.join(sent, ["src", "salt"])
+            self.edges.join(sent.hint("shuffle_hash"), ["src", "salt"])
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("rank") * F.col("weight")).alias("c"))
         )
+        before = F.col("prev") if "prev" in ranks.columns else F.lit(None).cast("double")
         return (
-            ranks.select("v", "kind", "salts", F.col("rank").alias("prev"))
-            .join(contributions, "v", "left")
+            ranks.select("v", "kind", "salts", F.col("rank").alias("prev"), before.alias("prev2"))
+            .join(contributions.hint("shuffle_hash"), "v", "left")
             .withColumn("c", F.coalesce("c", F.lit(0.0)))
         )
 
-    def _mass(self, gathered: DataFrame) -> float:
+    def _metrics(self) -> list:
+        """Aggregates observed while a step's table is written: the mass D
+        the step needs, and the summary of the step before it (its ranks are
+        this table's ``prev``, and the ones before those ``prev2``)."""
         a, n = self.teleport, self.n
         kind = F.col("kind")
         if self.mode == "vertex":
-            expr = F.sum(F.when(kind != F.lit(LINKED), F.col("prev")))
+            mass = F.sum(F.when(kind != F.lit(LINKED), F.col("prev")))
         elif self.mode == "leak":
-            expr = F.sum(F.when(kind == F.lit(DANGLING), F.col("prev")))
+            mass = F.sum(F.when(kind == F.lit(DANGLING), F.col("prev")))
         else:
-            expr = F.sum(F.when(kind == F.lit(DANGLING), F.col("prev"))) + F.coalesce(
+            mass = F.coalesce(F.sum(F.when(kind == F.lit(DANGLING), F.col("prev"))), F.lit(0.0)) + F.coalesce(
                 F.sum(F.when(kind == F.lit(DEAD), F.lit(a / n) + F.lit(1 - a) * F.col("c"))), F.lit(0.0)
             )
-        value = gathered.agg(F.coalesce(expr, F.lit(0.0)).alias("d")).collect()[0]["d"]
-        return float(value or 0.0)
+        ranked = kind != F.lit(DEAD) if self.mode == "redistribute" else F.lit(True)
+        return [
+            F.coalesce(mass, F.lit(0.0)).alias("mass"),
+            F.sum(F.when(ranked, F.col("prev"))).alias("rank_sum"),
+            F.sum(F.when(ranked, F.abs(F.col("prev") - F.col("prev2")))).alias("l1_change"),
+            F.max(F.when(ranked, F.col("prev"))).alias("max_rank"),
+        ]
 
     def _apply(self, gathered: DataFrame, mass: float) -> DataFrame:
         a, n = self.teleport, self.n
@@ -157,12 +170,22 @@ class RankGraph:
             rank = F.lit(a / n) + F.lit(1 - a) * (F.col("c") + F.lit(mass / n))
         return gathered.select("v", "kind", "salts", "prev", rank.alias("rank"))
 
-    def step(self, ranks: DataFrame) -> DataFrame:
-        """One damped update of ``v, kind, salts, rank``; the result carries
-        the previous rank as ``prev`` and is checkpointed."""
+    def step(self, ranks: DataFrame, step: int = 1) -> tuple[DataFrame, StepStats | None]:
+        """One damped update of ``v, kind, salts, rank``, as one Spark job.
+
+        The step's table is checkpointed; the mass it needs and the summary
+        of the previous step are observed while it is written, so no second
+        pass is made. Returns the new ranks (with the previous rank as
+        ``prev``) and the previous step's stats (None for the first)."""
         checkpoint_dir(self.spark)
-        gathered = self._gather(ranks).checkpoint(eager=True)
-        return self._apply(gathered, self._mass(gathered))
+        observation = Observation(f"rank-step-{step}")
+        gathered = self._gather(ranks).observe(observation, *self._metrics()).checkpoint(eager=True)
+        m = observation.get
+        prior = None
+        if m.get("l1_change") is not None:
+            prior = StepStats(step - 1, float(m["rank_sum"] or 0.0), float(m["l1_change"]),
+                              float(m["max_rank"] or 0.0))
+        return self._apply(gathered, float(m["mass"] or 0.0)), prior
 
     def stats(self, ranks: DataFrame, step: int) -> StepStats:
         """Sum, L1 change and maximum of the ranked vertices after a step."""
@@ -181,25 +204,30 @@ class RankGraph:
 
     def run(self, iterations: int = 10, ranks: DataFrame | None = None, start_step: int = 0,
             on_step: Callable[[int, DataFrame], None] | None = None,
-            tolerance: float | None = None) -> tuple[DataFrame, int, list[StepStats]]:
-        """Run steps ``start_step+1 .. iterations`` (or until a step's L1
-        change is below ``tolerance``). Returns the final ``v, kind, salts,
-        prev, rank`` table, the number of the last step and per-step stats
-        (collected only when ``tolerance`` is set or ``on_step`` asks)."""
+            tolerance: float | None = None, trace: bool = False) -> tuple[DataFrame, int, list[StepStats]]:
+        """Run steps ``start_step+1 .. iterations``, or with ``tolerance``
+        until a step's L1 change is below it. Returns the final ``v, kind,
+        salts, prev, rank`` table, the number of its step, and per-step
+        stats when ``trace`` or ``tolerance`` is set.
+
+        A step's stats are observed during the next step's job, so a
+        converged run has computed one step beyond the one it returns."""
         current = ranks if ranks is not None else self.initial_ranks()
         history: list[StepStats] = []
         done = start_step
         with fixed_layout(self.spark):
             for t in range(start_step + 1, iterations + 1):
-                current = self.step(current)
+                previous = current
+                current, prior = self.step(current, t)
+                if prior is not None and (trace or tolerance is not None):
+                    history.append(prior)
+                    if tolerance is not None and prior.l1_change < tolerance:
+                        return previous, prior.step, history
                 done = t
                 if on_step is not None:
                     on_step(t, current)
-                if tolerance is not None:
-                    s = self.stats(current, t)
-                    history.append(s)
-                    if s.l1_change < tolerance:
-                        break
+            if (trace or tolerance is not None) and done > start_step:
+                history.append(self.stats(current, done))
         return current, done, history
 
     def output(self, ranks: DataFrame, key: str = "page") -> DataFrame:
@@ -315,7 +343,7 @@ def pagerank_trace(adj: DataFrame, iterations: int = 10, teleport: float = 0.15,
     graph = adjacency_graph(adj, dead_links, teleport)
     if graph.n == 0:
         return []
-    _, _, history = graph.run(iterations, tolerance=-1.0)
+    _, _, history = graph.run(iterations, trace=True)
     return history
 
 
@@ -349,7 +377,9 @@ def pagerank_step(adj: DataFrame, ranks: DataFrame | None = None, teleport: floa
     if graph.n == 0:
         return graph.state.select(F.col("v").alias("page"), F.lit(0.0).alias("rank")).limit(0)
     start = graph.initial_ranks() if ranks is None else graph.ranks_from(ranks)
-    return graph.output(graph.step(start))
+    with fixed_layout(graph.spark):
+        stepped, _ = graph.step(start)
+    return graph.output(stepped)
 
 
 def uniform_ranks(vertex_names: DataFrame, key: str = "page") -> DataFrame:
