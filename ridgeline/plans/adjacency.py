@@ -26,7 +26,7 @@ from ridgeline.sources.text_lines import write_lines
 
 def adjacency_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged adjacency rows ``page, links`` of the stored lines."""
-    lines = load_table(spark, data_dir, "link_lists").select(F.col("line").alias("value"))
+    lines = load_table(spark, data_dir, "link_lists", ["line"]).select(F.col("line").alias("value"))
     return adj_io.parse_adjacency_lines(lines, sep="~~").select("page", "links")
 
 

@@ -158,7 +158,7 @@ def station_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_graph_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the dump's chunks in three batches into a new store (the
     first again, as a restart would); the stored graph."""
-    dump = links.split_dump_lines(load_table(spark, data_dir, "page_dump").select("line_id", "dump_file", "line"))
+    dump = links.split_dump_lines(load_table(spark, data_dir, "page_dump", ["line_id", "dump_file", "line"]))
     store = VersionedStore(spark, scratch_path(spark, "link-graph"))
     parts = arrival_batches(dump, 3, file_col="dump_file", order_col="line_id")
     for part in parts:

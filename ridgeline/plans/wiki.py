@@ -24,7 +24,7 @@ from ridgeline.sources.text_lines import read_lines
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
-    return links.split_dump_lines(load_table(spark, data_dir, "page_dump").select("line_id", "dump_file", "line"))
+    return links.split_dump_lines(load_table(spark, data_dir, "page_dump", ["line_id", "dump_file", "line"]))
 
 
 def _kept_lines(spark: SparkSession, data_dir: str) -> DataFrame:

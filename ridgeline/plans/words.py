@@ -21,7 +21,7 @@ from ridgeline.sources.text_lines import read_lines, write_lines
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "corpus_lines").select("text")
+    return load_table(spark, data_dir, "corpus_lines", ["text"])
 
 
 def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
