@@ -327,10 +327,11 @@ def matrix_graph(entries: DataFrame, teleport: float = 0.15, salt_edges: int = D
 
 
 def pagerank(adj: DataFrame, iterations: int = 10, teleport: float = 0.15, dead_links: str = "vertex",
-             salt_edges: int = DEFAULT_SALT_EDGES) -> DataFrame:
+             salt_edges: int = DEFAULT_SALT_EDGES, materialize: bool = True) -> DataFrame:
     """Ranks ``page, rank`` after exactly ``iterations`` steps (no
-    convergence test). An empty graph gives no rows."""
-    graph = adjacency_graph(adj, dead_links, teleport, salt_edges)
+    convergence test). An empty graph gives no rows. Pass
+    ``materialize=False`` when ``adj`` is already checkpointed."""
+    graph = adjacency_graph(adj, dead_links, teleport, salt_edges, materialize=materialize)
     if graph.n == 0:
         return graph.state.select(F.col("v").alias("page"), F.lit(0.0).alias("rank")).limit(0)
     final, _, _ = graph.run(iterations)

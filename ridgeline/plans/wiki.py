@@ -20,7 +20,7 @@ from ridgeline.plans.tables import load_table
 from ridgeline.session import build_session, checkpoint_dir
 from ridgeline.sources import adjacency as adj_io
 from ridgeline.sources import ranking_text
-from ridgeline.sources.text_lines import read_lines
+from ridgeline.sources.page_dump import read_page_dump
 
 
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def unwritable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top(spark: SparkSession, data_dir: str, dead_links: str, k: int = 100) -> DataFrame:
-    ranks = ranking.pagerank(link_graph(spark, data_dir), dead_links=dead_links)
+    ranks = ranking.pagerank(link_graph(spark, data_dir), dead_links=dead_links, materialize=False)
     return top_k(ranks, "rank", "page", k, rounding=9).select("pos", "page", "rank")
 
 
@@ -170,14 +170,25 @@ def ranking_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wiki_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard PageRank of every vertex, for export as a table."""
-    return ranking.pagerank(link_graph(spark, data_dir), dead_links="vertex")
+    return ranking.pagerank(link_graph(spark, data_dir), dead_links="vertex", materialize=False)
 
 
 # --- command-line jobs ---------------------------------------------------
 
 def read_dump(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Split raw dump lines (plain or bz2) into ``page, html``."""
-    return links.split_dump_lines(read_lines(spark, paths), text_col="value")
+    return read_page_dump(spark, paths)
+
+
+def top_pages(pages: DataFrame, k: int = 100, iterations: int = 10, teleport: float = 0.15,
+              dead_links: str = "vertex") -> DataFrame:
+    """Whole pipeline from split dump lines (``page, html``) to the ``k``
+    best-ranked pages ``pos, page, rank``: link extraction, one
+    materialized graph, ``iterations`` PageRank steps, and a top-k by rank
+    rounded to nine places with ties broken by name."""
+    adj = links.build_link_graph(pages)
+    ranks = ranking.pagerank(adj, iterations=iterations, teleport=teleport, dead_links=dead_links)
+    return top_k(ranks, "rank", "page", k, rounding=9).select("pos", "page", "rank")
 
 
 def run_link_graph(spark: SparkSession, input_path: str, output_path: str, sep: str = "``",
@@ -192,15 +203,22 @@ def run_top_pages(spark: SparkSession, input_path: str, output_path: str, dead_l
                   iterations: int = 10, k: int = 100, style: str = "tuple", overwrite: bool = False) -> None:
     """Dump files to the top ``k`` pages, written as one ordered file. The
     dump is parsed once; every step reuses the parsed graph."""
-    adj = links.build_link_graph(read_dump(spark, input_path)).checkpoint(eager=True)
-    ranks = ranking.pagerank(adj, iterations=iterations, dead_links=dead_links)
-    top = top_k(ranks, "rank", "page", k, rounding=9)
+    top = top_pages(read_dump(spark, input_path), k, iterations, dead_links=dead_links)
     ranking_text.write_ranking(top, output_path, style=style, mode="overwrite" if overwrite else "error")
 
 
+def run_pagerank_table(spark: SparkSession, input_path: str, output_path: str, dead_links: str = "vertex",
+                       iterations: int = 10, overwrite: bool = False) -> None:
+    """Dump files to the rank of every vertex, written as a Parquet table
+    ``page, rank`` for export."""
+    adj = links.build_link_graph(read_dump(spark, input_path))
+    ranks = ranking.pagerank(adj, iterations=iterations, dead_links=dead_links)
+    ranks.write.mode("overwrite" if overwrite else "error").parquet(output_path)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ridgeline.plans.wiki", description=__doc__)
-    parser.add_argument("job", choices=["link-graph", "top-pages"])
+    parser.add_argument("job", choices=["link-graph", "top-pages", "ranks"])
     parser.add_argument("input", help="dump file or folder (plain or bz2)")
     parser.add_argument("output", help="output folder")
     parser.add_argument("--dead-links", default="vertex", choices=list(ranking.MODES))
@@ -212,6 +230,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session("ridgeline-wiki")
     if args.job == "link-graph":
         run_link_graph(spark, args.input, args.output, overwrite=args.overwrite)
+    elif args.job == "ranks":
+        run_pagerank_table(spark, args.input, args.output, args.dead_links, args.iterations, args.overwrite)
     else:
         run_top_pages(spark, args.input, args.output, args.dead_links, args.iterations, args.top,
                       args.style, args.overwrite)

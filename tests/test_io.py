@@ -117,3 +117,30 @@ def test_sinks_refuse_existing_folder(spark, tmp_out):
     with pytest.raises(Exception):
         write_lines(df, tmp_out)
     write_lines(df, tmp_out, mode="overwrite")
+
+
+def test_command_line_jobs(spark, sf001, tmp_out):
+    from ridgeline.plans import adjacency as adj_jobs
+    from ridgeline.plans import wiki as wiki_jobs
+
+    # adjacency text in, every intermediate table and the top list out
+    src = tmp_out + "-lists"
+    lines = spark.read.parquet(f"{sf001}/link_lists.parquet").select("line")
+    write_lines(lines, src)
+    out = tmp_out + "-matrix-job"
+    adj_jobs.run_matrix_job(spark, src, out)
+    steps = sorted(os.listdir(os.path.join(out, "ranks")))
+    assert steps == sorted(f"step-{i}" for i in range(1, 11))
+    top = [r.value for r in spark.read.text(os.path.join(out, "top")).collect()]
+    want = adj_jobs.matrix_top_pages(spark, sf001).orderBy("pos").collect()
+    assert [t.split("~~")[0] for t in top] == [r.page for r in want]
+    with pytest.raises(FileExistsError):
+        adj_jobs.run_matrix_job(spark, src, out)
+    # dump text in, top list and rank table out
+    dump = tmp_out + "-dump"
+    write_lines(spark.read.parquet(f"{sf001}/page_dump.parquet").select("line"), dump)
+    wiki_jobs.run_top_pages(spark, dump, tmp_out + "-top", style="backticks")
+    top = [r.value.split("``")[0] for r in spark.read.text(tmp_out + "-top").collect()]
+    assert top == [r.page for r in wiki_jobs.wiki_top_pages(spark, sf001).orderBy("pos").collect()]
+    wiki_jobs.run_pagerank_table(spark, dump, tmp_out + "-ranks")
+    assert spark.read.parquet(tmp_out + "-ranks").count() == wiki_jobs.wiki_pagerank(spark, sf001).count()
