@@ -80,10 +80,14 @@ def page_links(pages: DataFrame, tag: str = "div", container_id: str | None = "b
 
 
 def merge_links(per_line: DataFrame) -> DataFrame:
-    """One row per page: the distinct targets of all its lines."""
-    return per_line.groupBy("page").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("links")))).alias("links")
-    )
+    """One row per page: the distinct targets of all its lines.
+
+    Merged on link rows, not on arrays: ``(page, target)`` pairs are
+    deduplicated with a map-side distinct before the shuffle, so a page
+    that appears on many lines costs its distinct targets once, and only
+    the final list of each page is gathered."""
+    pairs = per_line.select("page", F.explode_outer("links").alias("target")).distinct()
+    return pairs.groupBy("page").agg(F.array_sort(F.collect_list("target")).alias("links"))
 
 
 def build_link_graph(pages: DataFrame, tag: str = "div", container_id: str | None = "bodyContent") -> DataFrame:

@@ -57,8 +57,13 @@ def parse_adjacency_lines(lines: DataFrame, sep: str = "~~", text_col: str = "va
     )
     if not merge:
         return rows
-    return rows.groupBy("page").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("links")))).alias("links"),
+    # Merged on link rows: (page, target) pairs are deduplicated map-side
+    # before the shuffle, so repeated lines and repeated targets cost nothing
+    # extra and only each page's final list is gathered.
+    pairs = rows.select("page", F.explode_outer("links").alias("target"), "rank").groupBy("page", "target").agg(
+        F.max("rank").alias("rank"))
+    return pairs.groupBy("page").agg(
+        F.array_sort(F.collect_list("target")).alias("links"),
         F.max("rank").alias("rank"),
     )
 
