@@ -96,11 +96,17 @@ def build_link_graph(pages: DataFrame, tag: str = "div", container_id: str | Non
     return merge_links(page_links(pages, tag, container_id))
 
 
-def repeated_page_names(kept: DataFrame) -> DataFrame:
+def repeated_page_names(kept: DataFrame, lines: DataFrame) -> DataFrame:
     """Names found on two or more kept lines: ``page, lines,
-    distinct_html``. Repeats are found from names alone; only the lines of
-    repeated names are compared by their html."""
+    distinct_html``.
+
+    ``kept`` holds ``line_id, page`` of the kept lines and ``lines`` the
+    ``line_id, html`` of all split lines. Repeats are found from names
+    alone; only the html of repeated names' lines is fetched back by line
+    id and compared, so neither the parse nor the bulk of the html is
+    repeated."""
     repeats = kept.groupBy("page").agg(F.count("*").alias("lines")).filter(F.col("lines") >= 2)
-    html = kept.select("page", "html").join(repeats.select("page"), "page", "left_semi")
+    repeated_lines = kept.join(repeats.select("page"), "page", "left_semi")
+    html = lines.select("line_id", "html").join(repeated_lines, "line_id")
     distinct = html.groupBy("page").agg(F.count_distinct("html").alias("distinct_html"))
     return repeats.join(distinct, "page").select("page", "lines", "distinct_html")

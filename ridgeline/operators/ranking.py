@@ -265,6 +265,7 @@ def _lay_out(edges: DataFrame, kinds: DataFrame, salts, dead_links: str, telepor
         .repartition(parts, "src", "salt")
         .checkpoint(eager=True)
     )
+    sizes = Observation("rank-graph-sizes")
     state = (
         kinds.select(
             "v",
@@ -272,12 +273,13 @@ def _lay_out(edges: DataFrame, kinds: DataFrame, salts, dead_links: str, telepor
             F.when(F.col("kind") == F.lit(LINKED), salts).otherwise(F.lit(0)).alias("salts"),
         )
         .repartition(parts, "v")
+        .observe(sizes, F.count(F.when(F.col("kind") != F.lit(DEAD), 1)).alias("pages"),
+                 F.count(F.when(F.col("kind") == F.lit(DEAD), 1)).alias("dead"))
         .checkpoint(eager=True)
     )
-    counts = state.groupBy("kind").count().collect()
-    by_kind = {r["kind"]: r["count"] for r in counts}
-    pages = by_kind.get(LINKED, 0) + by_kind.get(DANGLING, 0)
-    n = pages + by_kind.get(DEAD, 0) if dead_links == "vertex" else pages
+    counted = sizes.get
+    pages = int(counted.get("pages") or 0)
+    n = pages + int(counted.get("dead") or 0) if dead_links == "vertex" else pages
     return RankGraph(laid_edges, state, n, dead_links, teleport, parts)
 
 

@@ -85,7 +85,7 @@ def link_graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row health report of the dump and its graph."""
     checkpoint_dir(spark)
     raw = load_table(spark, data_dir, "page_dump")
-    kept = _kept_lines(spark, data_dir).checkpoint(eager=True)
+    kept = _kept_lines(spark, data_dir).select("line_id", "page", "hrefs").checkpoint(eager=True)
     adj = links.merge_links(links.resolve_links(kept)).checkpoint(eager=True)
 
     def count(df: DataFrame, name: str) -> DataFrame:
@@ -118,7 +118,9 @@ def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_page_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on two or more kept lines, with their count of distinct html."""
-    return links.repeated_page_names(_kept_lines(spark, data_dir).select("page", "html"))
+    checkpoint_dir(spark)
+    kept = _kept_lines(spark, data_dir).select("line_id", "page").checkpoint(eager=True)
+    return links.repeated_page_names(kept, _dump(spark, data_dir))
 
 
 def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:

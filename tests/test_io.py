@@ -144,3 +144,30 @@ def test_command_line_jobs(spark, sf001, tmp_out):
     assert top == [r.page for r in wiki_jobs.wiki_top_pages(spark, sf001).orderBy("pos").collect()]
     wiki_jobs.run_pagerank_table(spark, dump, tmp_out + "-ranks")
     assert spark.read.parquet(tmp_out + "-ranks").count() == wiki_jobs.wiki_pagerank(spark, sf001).count()
+
+
+def test_rendered_lines_read_back(spark, sf001):
+    from ridgeline.plans import weather
+
+    means = {r.station_id: (r.mean_tmin, r.mean_tmax) for r in weather.station_temperature_means(spark, sf001).collect()}
+    for r in weather.station_means_lines(spark, sf001).collect():
+        station, rest = r.line.rsplit(",", 2)[0], r.line.rsplit(",", 2)[1:]
+        lo, hi = (None if t.strip() == "NaN" else float(t) for t in rest)
+        assert station == r.station_id and (lo, hi) == means[r.station_id]
+    series = {r.station_id: [(e.year, e.mean_tmin, e.mean_tmax) for e in r.series]
+              for r in weather.station_yearly_series(spark, sf001).collect()}
+    for r in weather.station_series_lines(spark, sf001).collect():
+        body = r.line[len(r.station_id) + 2:-1]
+        entries = [tuple(x.strip() for x in part.split(",")) for part in body[1:-1].split("), (")]
+        back = [(int(y), None if lo == "null" else float(lo), None if hi == "null" else float(hi))
+                for y, lo, hi in entries]
+        assert back == series[r.station_id]
+    counts = {r.word: r.n for r in words.word_frequencies(spark, sf001).collect()}
+    for r in words.word_count_lines(spark, sf001).collect():
+        w, n = r.line.rsplit("\t", 1)
+        assert w == r.word and int(n) == counts[w]
+    top = {r.pos: (r.page, r.rank) for r in wiki.wiki_top_pages(spark, sf001).collect()}
+    for r in wiki.ranking_lines(spark, sf001).collect():
+        page, rank = r.line[1:-1].rsplit(",", 1)
+        # two separate runs: sums of doubles may differ in the last bits
+        assert page == top[r.pos][0] and float(rank) == pytest.approx(top[r.pos][1], rel=1e-12)

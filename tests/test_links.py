@@ -174,3 +174,23 @@ def test_adjacency_lines_read_back(spark, sf001):
     back = parse_adjacency_lines(lines.select(F.col("line").alias("value")), sep="``")
     graph = wiki.wiki_link_graph(spark, sf001).join(lines.select("page"), "page", "left_semi")
     assert sorted(back.select("page", "links").collect()) == sorted(graph.collect())
+
+
+def test_repeated_page_names_brute_force(spark, sf001):
+    raw = [r.line for r in spark.read.parquet(f"{sf001}/page_dump.parquet").select("line").collect()]
+    kept: dict[str, list[str]] = {}
+    for line in raw:
+        if ":" not in line:
+            continue
+        page, html = line.split(":", 1)
+        if not page or "~" in page:
+            continue
+        p = xml.parsers.expat.ParserCreate(encoding="UTF-8")
+        try:
+            p.Parse(html.encode("utf-8"), True)
+        except xml.parsers.expat.ExpatError:
+            continue
+        kept.setdefault(page, []).append(html)
+    want = {k: (len(v), len(set(v))) for k, v in kept.items() if len(v) >= 2}
+    got = {r.page: (r.lines, r.distinct_html) for r in wiki.repeated_page_names(spark, sf001).collect()}
+    assert got == want
