@@ -48,7 +48,7 @@ def test_small_graph_three_modes(spark, mode):
 def test_salting_does_not_change_ranks(spark, mode):
     adj = _adj(spark, SMALL)
     plain = _ranks(ranking.pagerank(adj, dead_links=mode))
-    salted = _ranks(ranking.pagerank(adj, dead_links=mode, salt_edges=1))
+    salted = _ranks(ranking.pagerank(adj, dead_links=mode, salt_edges=1, broadcast_vertices=0))
     assert plain.keys() == salted.keys()
     for k in plain:
         assert salted[k] == pytest.approx(plain[k], abs=1e-15)
