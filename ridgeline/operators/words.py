@@ -24,9 +24,9 @@ from ridgeline.operators.ordering import top_k
 from ridgeline.session import checkpoint_dir
 
 
-def token_rows(lines: DataFrame, column: str = "text") -> DataFrame:
-    """One row per token occurrence: ``word``."""
-    return lines.select(F.explode(tokens(column)).alias("word"))
+def token_rows(lines: DataFrame, column: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """One row per token occurrence: ``word``, after the ``keep`` columns."""
+    return lines.select(*(keep or []), F.explode(tokens(column)).alias("word"))
 
 
 def word_count(lines: DataFrame, column: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions.validation import parse_int32
 from ridgeline.operators import stations
 from ridgeline.operators.ordering import sort_within_groups
 from ridgeline.plans.tables import load_table
@@ -74,6 +75,15 @@ def station_year_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_within_groups(station_year_means(spark, data_dir), ["station_id"], ["year"])
 
 
+def delivery_station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file and station, the TMIN/TMAX sums and counts the file
+    adds: what a merge of that file contributes to the stored summary, for
+    auditing a delivery before it is merged."""
+    raw = _raw(spark, data_dir).filter(stations.is_reading()).select(
+        "source_file", "station_id", "element", parse_int32("value").alias("value"))
+    return stations.station_totals(raw, keys=("source_file", "station_id"))
+
+
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, year span and years carrying TMIN and TMAX readings."""
     return stations.station_coverage(stations.temperature_readings(_raw(spark, data_dir)))

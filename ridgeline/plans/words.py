@@ -29,6 +29,14 @@ def word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_lines(spark, data_dir))
 
 
+def volume_word_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every token per text volume (``source_file, word,
+    n``); summed over volumes they give the corpus word count."""
+    lines = load_table(spark, data_dir, "corpus_lines", ["source_file", "text"])
+    return words.token_rows(lines, keep=["source_file"]).groupBy("source_file", "word").agg(
+        F.count("*").alias("n"))
+
+
 def word_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts rendered as ``word<TAB>count`` lines."""
     return pairs.pair_lines(word_frequencies(spark, data_dir), "word", "n", sep="\t")

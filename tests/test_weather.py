@@ -144,3 +144,10 @@ def test_layout_one_file_per_station(spark, sf001, tmp_out):
             assert ys == sorted(ys)
             seen[station] = name
     assert len(seen) == year_means.select("station_id").distinct().count()
+
+
+def test_delivery_totals_merge_to_station_totals(spark, sf001):
+    per_file = weather.delivery_station_totals(spark, sf001).drop("source_file")
+    merged = stations.merge_totals(per_file)
+    one_pass = stations.station_totals(stations.temperature_readings(weather._raw(spark, sf001)))
+    assert sorted(merged.collect()) == sorted(one_pass.collect())

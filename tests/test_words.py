@@ -67,3 +67,10 @@ def test_counts_do_not_depend_on_partitioning(spark, sf001):
     many = sorted(words.word_count(lines.repartition(23)).collect())
     assert one == many
     assert words.word_count(lines).agg(F.sum("n")).first()[0] == sum(_exact(spark, sf001).values())
+
+
+def test_volume_counts_sum_to_corpus_counts(spark, sf001):
+    per_volume = word_jobs.volume_word_frequencies(spark, sf001)
+    summed = per_volume.groupBy("word").agg(F.sum("n").alias("n"))
+    assert sorted((r.word, r.n) for r in summed.collect()) == sorted(
+        (r.word, r.n) for r in word_jobs.word_frequencies(spark, sf001).collect())
