@@ -151,3 +151,18 @@ def test_delivery_totals_merge_to_station_totals(spark, sf001):
     merged = stations.merge_totals(per_file)
     one_pass = stations.station_totals(stations.temperature_readings(weather._raw(spark, sf001)))
     assert sorted(merged.collect()) == sorted(one_pass.collect())
+
+
+def test_csv_reader_keeps_fields_as_written(spark, tmp_out):
+    os.makedirs(tmp_out)
+    # Invented delivery lines: a short line, an empty value, padding, extra fields.
+    lines = ["ST1,19900101,TMAX", "ST1,19900101,TMIN,", "ST2 ,19900101,tmax, 12,M,Q,S,0700,extra", "ST3,2003-07-14,TMAX,5"]
+    with open(os.path.join(tmp_out, "19900102.csv"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+    raw = obs_io.read_observations(spark, tmp_out)
+    rows = sorted((r.station_id, r.obs_date, r.element, r.value, r.obs_time) for r in raw.collect())
+    assert rows == sorted([("ST1", "19900101", "TMAX", None, None), ("ST1", "19900101", "TMIN", "", None),
+                           ("ST2 ", "19900101", "tmax", " 12", "0700"), ("ST3", "2003-07-14", "TMAX", "5", None)])
+    reasons = sorted(r.reason for r in obs_io.observation_rejects(raw).collect())
+    assert reasons == ["bad_date", "bad_value", "bad_value", "short_row"]
+    assert all(r.source_file.endswith("19900102.csv") for r in raw.collect())
