@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.bpe import encode_documents
 from ridgeline.llm.exact_dedup import exact_duplicates
+from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.packing import pack_documents
 from ridgeline.llm.scratch import Scratch
 from ridgeline.llm.token_files import read_token_files, write_token_files
@@ -60,3 +61,9 @@ def packed_training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir:
     return pack_documents(
         table(spark, data_dir, "documents"), _vocabulary(tokenizer_dir, "word_bpe_49k.json"), end_id=2
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with their group of near copies: at least 85 % of the runs of
+    three words in common."""
+    return near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
