@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.bpe import encode_documents
+from ridgeline.llm.embedding_dedup import near_duplicate_embeddings
 from ridgeline.llm.exact_dedup import exact_duplicates
+from ridgeline.llm.line_dedup import drop_recurring_lines
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.packing import pack_documents
-from ridgeline.llm.scratch import Scratch
+from ridgeline.llm.quality import quality_scores
+from ridgeline.llm.sharding import shard_documents
 from ridgeline.llm.token_files import read_token_files, write_token_files
+from ridgeline.llm.toxicity import toxicity_scores
 from ridgeline.session import scratch_path
 
 
@@ -67,3 +71,47 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents with their group of near copies: at least 85 % of the runs of
     three words in common."""
     return near_duplicates(table(spark, data_dir, "documents"), words=3, percent=85)
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen shards of equally many documents, each a narrow range of source,
+    language and length."""
+    shards = shard_documents(table(spark, data_dir, "documents"), 16, ["source", "lang", "n_chars"])
+    return shards.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+        "hilbert_index",
+    )
+
+
+def documents_without_recurring_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, without the lines that recur across them."""
+    return drop_recurring_lines(table(spark, data_dir, "documents"))
+
+
+def in_held_out_fold(id_col: str = "doc_id") -> Column:
+    """Whether a document belongs to the fifth kept aside for evaluation."""
+    return F.crc32(F.col(id_col).cast("string")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    return toxicity_scores(docs, labels, held_out=in_held_out_fold()).select(
+        "doc_id", in_held_out_fold().alias("held_out"), "score", "predicted", "evidence"
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, by a scorer that heuristics have taught."""
+    return quality_scores(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings with their links and group of near copies (cosine of 0.95)."""
+    return near_duplicate_embeddings(table(spark, data_dir, "embeddings"))
