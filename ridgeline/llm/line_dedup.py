@@ -108,5 +108,5 @@ def drop_recurring_lines(
         docs.withColumnRenamed(text_col, "_text")
         .join(dropped.select(F.col("doc").alias("_doc"), F.col("dropped").alias("_dropped")), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
         .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")))
-        .select(*docs.columns)
+        .select(*(F.col(f"`{c}`") for c in docs.columns))
     )

@@ -7,11 +7,11 @@ scorer over hashed character features learns from the resulting posteriors.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.near_dedup import shingle_sets
@@ -25,6 +25,9 @@ for _kind, _bytes in enumerate([range(0x80, 0x100), range(97, 123), range(65, 91
 _KINDS = 8
 _FEATURES = _KINDS**3 + 16
 
+#: Texts whose features are held at a time.
+_BATCH = 128
+
 LABELLERS = ("symbols", "capitals", "letters", "sentences", "repetition", "word_length")
 
 
@@ -104,19 +107,16 @@ def fit_linear(features: np.ndarray, target: np.ndarray, rounds: int = 300, ridg
     return weights
 
 
-def quality_scores(
+def quality_scorer(
     docs: DataFrame, max_training: int = 6000, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Score the quality of every text with a model fitted on the corpus itself.
+) -> Callable[[Column], Column]:
+    """Fit a function from a text column to ``struct<score, weak_label>``.
 
     The labellers vote on all documents; only the number of documents per vote
     pattern (at most 729) reaches the driver. The scorer learns from at most
-    ``max_training`` documents, chosen by a hash of their id.
-
-    Returns one row per input row: ``doc_id, score`` (0 to 1, higher is
-    better), ``weak_label`` (what the votes alone say) and ``kept`` (a score of
-    at least 0.5). Null and empty texts score 0 and aren't kept. Other columns
-    are ignored; rows that repeat an id are scored one by one.
+    ``max_training`` documents, chosen by a hash of their id. ``score`` is from
+    0 to 1, higher for better text, and ``weak_label`` what the votes alone
+    say. Null and empty texts score 0.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = plain.schema["doc_id"].dataType.simpleString()
@@ -150,22 +150,36 @@ def quality_scores(
     features = np.array([np.frombuffer(r["features"], np.float16) for r in training], np.float32).reshape(-1, _FEATURES)
     weights = fit_linear(features, np.array([weak.get(r["pattern"], 0.5) for r in training]))
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts in _parts(batches):
-            features, votes = text_features(texts)
-            scores = 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -50, 50)))
-            scores[[not t for t in texts]] = 0
-            labels = [weak.get(p, 0.0) if t else 0.0 for p, t in zip((votes @ place).tolist(), texts, strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [doc_ids, pa.array(scores, pa.float64()), pa.array(labels, pa.float64()), pa.array(scores >= 0.5)],
-                names=["doc_id", "score", "weak_label", "kept"],
-            )
+    @F.arrow_udf("score double, weak_label double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores, labels = [], []
+        for k in range(0, len(texts), _BATCH):
+            part = texts.slice(k, _BATCH).to_pylist()
+            features, votes = text_features(part)
+            own = 1 / (1 + np.exp(-np.clip(features @ weights[:-1] + weights[-1], -50, 50)))
+            scores += [float(s) if t else 0.0 for s, t in zip(own, part, strict=True)]
+            labels += [weak.get(p, 0.0) if t else 0.0 for p, t in zip((votes @ place).tolist(), part, strict=True)]
+        return pa.StructArray.from_arrays(
+            [pa.array(scores, pa.float64()), pa.array(labels, pa.float64())], names=["score", "weak_label"]
+        )
 
-    return plain.mapInArrow(score, f"doc_id {id_type}, score double, weak_label double, kept boolean")
+    return score
+
+
+def quality_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **fit: int) -> DataFrame:
+    """Score the quality of every whole text with a model fitted on the corpus.
+
+    Returns one row per input row: ``doc_id, score, weak_label`` and ``kept`` (a
+    score of at least 0.5, so never for null and empty texts). Other columns are
+    ignored; rows that repeat an id are scored one by one.
+    """
+    scorer = quality_scorer(docs, id_col=id_col, text_col=text_col, **fit)
+    scored = docs.select(F.col(id_col).alias("doc_id"), scorer(F.col(text_col)).alias("s"))
+    return scored.select("doc_id", "s.score", "s.weak_label", (F.col("s.score") >= 0.5).alias("kept"))
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str | None]]]:
     for batch in batches:
-        for k in range(0, batch.num_rows, 128):
-            part = batch.slice(k, 128)
+        for k in range(0, batch.num_rows, _BATCH):
+            part = batch.slice(k, _BATCH)
             yield part.column("doc_id"), part.column("text").to_pylist()

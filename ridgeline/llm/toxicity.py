@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -99,7 +99,7 @@ class ExampleIndex:
         return self.seen[key]
 
 
-def toxicity_scores(
+def toxicity_scorer(
     docs: DataFrame,
     labels: DataFrame,
     held_out: Column | None = None,
@@ -109,21 +109,21 @@ def toxicity_scores(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-) -> DataFrame:
-    """Score every text by the labelled examples most similar to it.
+) -> Callable[[Column], Column]:
+    """Fit a function from a text column to ``struct<score, evidence>``.
 
     The examples are at most ``max_examples`` labelled documents of each class,
     chosen by a hash of their id and never where ``held_out`` is true. Terms
     are the ``max_terms`` words or beginnings of words that mark toxic texts most
-    surely, counted over examples that aren't copies of each other. Everything that grows with the corpus stays
-    distributed; the index is bounded by these numbers and sent to each task.
-
-    Returns one row per input row: ``doc_id, score`` (0 to 1, the vote of the
-    nearest examples), ``predicted`` (1 from 0.5 on) and ``evidence`` (ids of
-    the examples that voted, nearest first). Texts without any term, null and
-    empty ones among them, get the share of toxic examples that have none.
-    Without labels every score is the prior. Null labels and other columns are
-    ignored; rows that repeat an id are scored one by one.
+    surely, counted over examples that aren't copies of each other. Everything
+    that grows with the corpus stays distributed; the index is bounded by these
+    numbers and sent to each task.
+
+    ``score`` is from 0 to 1, the vote of the nearest examples, and
+    ``evidence`` the ids of those that voted, nearest first. Texts without any
+    term, null and empty ones among them, get the share of toxic examples that
+    have none; so do all texts where there are too few labels to find terms.
+    Null labels are ignored.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where(
@@ -160,9 +160,9 @@ def toxicity_scores(
             + F.when(F.col("share") < 1, (1 - F.col("share")) * F.log((1 - F.col("share")) / (1 - base))).otherwise(0)
         )
         terms = (
-            by_term.where(F.col("share") > base)
+            by_term.where(F.col("share") >= max(base, 0.8))
             .withColumn("surprise", surprise)
-            .where(F.col("surprise") > math.log(1 + by_term.count()) + 2)
+            .where(F.col("surprise") > math.log(1 + by_term.count()))
             .orderBy(F.desc("surprise"), "term")
             .limit(max_terms)
             .collect()
@@ -191,18 +191,30 @@ def toxicity_scores(
         ExampleIndex(idf, [r["counts"] for r in rows], [r["toxic"] for r in rows], class_weight)
     )
     example_ids = [r["doc_id"] for r in rows]
+    id_array = pa.list_(pa.int64() if id_type in ("bigint", "int") else pa.string())
+
+    @F.arrow_udf(f"score double, evidence array<{id_type}>")
+    def score(texts: pa.Array) -> pa.Array:
+        scored = [index.value.score(t, neighbours) for t in texts.to_pylist()]
+        evidence = [[example_ids[i] for i in near] for _, near in scored]
+        return pa.StructArray.from_arrays(
+            [pa.array([s for s, _ in scored], pa.float64()), pa.array(evidence, id_array)], names=["score", "evidence"]
+        )
+
+    return score
+
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scored = [index.value.score(t, neighbours) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    pa.array([s for s, _ in scored], pa.float64()),
-                    pa.array([int(s >= 0.5) for s, _ in scored], pa.int32()),
-                    pa.array([[example_ids[i] for i in rows] for _, rows in scored], pa.list_(batch.schema.field("doc_id").type)),
-                ],
-                names=["doc_id", "score", "predicted", "evidence"],
-            )
-
-    return plain.mapInArrow(score, f"doc_id {id_type}, score double, predicted int, evidence array<{id_type}>")
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", **fit: object
+) -> DataFrame:
+    """Score every whole text by the labelled examples most similar to it.
+
+    Returns one row per input row: ``doc_id, score, predicted`` (1 from a score
+    of 0.5 on) and ``evidence``. Other columns are ignored; rows that repeat an
+    id are scored one by one. See ``toxicity_scorer`` for ``fit`` and the rest.
+    """
+    scorer = toxicity_scorer(docs, labels, id_col=id_col, text_col=text_col, **fit)
+    scored = docs.select(F.col(id_col).alias("doc_id"), scorer(F.col(text_col)).alias("s"))
+    return scored.select(
+        "doc_id", "s.score", (F.col("s.score") >= 0.5).cast("int").alias("predicted"), "s.evidence"
+    )
