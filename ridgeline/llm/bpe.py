@@ -49,40 +49,40 @@ def _byte_letters() -> list[str]:
 class _PairTable:
     """Merge rank and merged id of pairs of ids, looked up in bulk.
 
-    Two hashed arrays: pairs whose place in the first is taken go to the
-    second, whose multiplier is chosen so that none collide there.
+    A hashed array holds the pairs; where several share a place, it says so
+    and a small sorted list of those pairs is searched.
     """
 
     _BITS = 20
+    _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, pairs: np.ndarray, merged: np.ndarray) -> None:
-        keys = pairs[:, 0].astype(np.uint64) << np.uint64(32) | pairs[:, 1].astype(np.uint64)
+        keys = self._keys(pairs[:, 0], pairs[:, 1])
         self.keys = np.append(keys, np.uint64(2**64 - 1))
         self.merged = merged
-        rng = np.random.default_rng(0)
-        self.tables: list[tuple[np.uint64, np.ndarray]] = []
-        left = np.arange(len(keys))
-        while len(left):
-            mult = np.uint64(int(rng.integers(2**62)) * 2 + 1)
-            slots = self._slot(keys[left], mult)
-            _, first = np.unique(slots, return_index=True)
-            table = np.full(1 << self._BITS, len(keys), np.int32)
-            table[slots[first]] = left[first]
-            self.tables.append((mult, table))
-            left = np.delete(left, first)
-
-    def _slot(self, keys: np.ndarray, mult: np.uint64) -> np.ndarray:
-        return (keys * mult) >> np.uint64(64 - self._BITS)
+        slots = self._slots(keys)
+        shared = np.bincount(slots, minlength=1 << self._BITS)[slots] > 1
+        self.table = np.full(1 << self._BITS, len(keys), np.int32)
+        self.table[slots] = np.where(shared, -1, np.arange(len(keys)))
+        order = np.flatnonzero(shared)[np.argsort(keys[shared])]
+        self.rest = np.append(keys[order], np.uint64(2**64 - 1))
+        self.rest_rank = np.append(order, len(keys))
+
+    @staticmethod
+    def _keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * self._MULTIPLIER) >> np.uint64(64 - self._BITS)).view(np.int64)
 
     def ranks(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Rank of each pair, or -1 where the pair can't merge."""
-        keys = a.astype(np.uint64) << np.uint64(32) | b.astype(np.uint64)
-        out = np.full(len(keys), -1, np.int64)
-        for mult, table in self.tables:
-            found = table[self._slot(keys, mult)]
-            hit = self.keys[found] == keys
-            out[hit] = found[hit]
-        return out
+        keys = self._keys(a, b)
+        found = self.table[self._slots(keys)]
+        shared = np.flatnonzero(found < 0)
+        if len(shared):
+            found[shared] = self.rest_rank[np.searchsorted(self.rest, keys[shared])]
+        return np.where(self.keys[found] == keys, found, -1)
 
 
 class BytePairEncoder:
@@ -126,44 +126,56 @@ class BytePairEncoder:
 
     def encode(self, text: str) -> bytes:
         """Token ids of a whole text, as little-endian unsigned 32-bit integers."""
-        return next(self.encode_all([text]))
+        return self.encode_all([text])[0]
 
-    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+    def encode_all(self, texts: Iterable[str]) -> list[bytes]:
         """``encode`` of each text; words new to the cache are merged together."""
         chunked = [self._chunks(t) for t in texts]
         known = self._cache
         new = list(set().union(*chunked).difference(known))
         if new:
-            if len(known) + len(new) > self.cache_words:
-                known = _Spare(known)
-            known.update(zip(new, self._encode_chunks(new), strict=True))
-        for chunks in chunked:
-            yield b"".join(map(known.__getitem__, chunks))
+            known.update(self._encode_chunks(new))
+        encoded = [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
+        if len(known) > self.cache_words:
+            for c in new:
+                del known[c]
+        return encoded
 
     def _chunks(self, text: str) -> list[str]:
         """Cut a text where no token can span the cut, mostly at spaces."""
         if self.lower:  # white space is never part of a token
             return text.replace("\n", " ").split(" ")
         if " ".join(text.split()) != text.replace("\n", " "):
-            return _CUT.split(text)
-        # all white space is single and inside the text: each chunk carries
-        # the blank or newline before it
+            return [_MARK + c for c in _CUT.split(text)]
+        # all white space is single and inside the text: a chunk carries the
+        # newline before it, and stands for itself after a blank without one
         chunks = text.replace("\n", " \n").split(" ")
-        chunks[1:] = [c if c[0] == "\n" else " " + c for c in chunks[1:]]
+        chunks[0] = _MARK + chunks[0]
         return chunks
 
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        """Ids of each chunk. Plain chunks are split into words in one go,
-        with a mark between them; the others one by one."""
-        odd = {i: self._encode_odd(c) for i, c in enumerate(chunks) if "<|" in c or _MARK in c or c[-1:].isspace()}
-        text = self._normal(_MARK.join("" if i in odd else c for i, c in enumerate(chunks)) if odd else _MARK.join(chunks))
-        words = self.pattern.findall(text)
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Ids of each chunk. All plain ones are split into words in one go,
+        each with a mark before it; the others one by one."""
+        raw = [] if self.lower else [c for c in chunks if c[:1] == _MARK]
+        odd: set[str] = set()
+        every = "".join(chunks)
+        if "<|" in every or every.count(_MARK) > len(raw) or any(c[-1:].isspace() for c in raw):
+            odd = {c for c in chunks if "<|" in c or _MARK in c[not self.lower :] or c[:1] == _MARK and c[-1:].isspace()}
+            raw = [c for c in raw if c not in odd]
+        left_out = odd.union(raw)
+        plain = [c for c in chunks if c not in left_out] if left_out else chunks
+        before = _MARK if self.lower else _MARK + " "
+        text = before + before.join(plain) if plain else ""
+        if not self.lower:
+            text = text.replace(_MARK + " \n", _MARK + "\n") + "".join(raw)
+        words = self.pattern.findall(self._normal(text))
         ids, counts, marks = self._merge_words(words)
-        cuts = [0, *(4 * np.cumsum(counts)[marks]).tolist(), 4 * len(ids)]
-        raw = ids.astype("<u4").tobytes()
-        out = [raw[a:b] for a, b in zip(cuts, cuts[1:], strict=False)]
-        for i, encoded in odd.items():
-            out[i] = encoded
+        cuts = [*(4 * np.cumsum(counts)[marks]).tolist(), 4 * len(ids)]
+        encoded = ids.astype("<u4").tobytes()
+        out = dict(zip([*plain, *raw], map(encoded.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
+        for c in odd:
+            text = c if self.lower or c[:1] == "\n" else " " + c
+            out[c] = self._encode_odd(c[1:] if not self.lower and c[:1] == _MARK else text)
         return out
 
     def _encode_odd(self, chunk: str) -> bytes:
@@ -207,7 +219,7 @@ class BytePairEncoder:
     def _merge_rows(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, w: int, out: np.ndarray) -> None:
         """Merge words of at most ``w`` bytes; ids go to ``out`` at the place
         of their first byte."""
-        n = len(starts)
+        n, shift = len(starts), w.bit_length() - 1
         place = np.arange(w)
         inside = place < sizes[:, None]
         at = (starts[:, None] + place)[inside]
@@ -218,21 +230,21 @@ class BytePairEncoder:
         sym = sym.ravel()
         flat = np.arange(n * w)
         following = np.where((flat.reshape(n, w) + 1 < (np.arange(n) * w + sizes)[:, None]).ravel(), flat + 1, -1)
-        previous = np.where(flat % w > 0, flat - 1, -1)
+        previous = np.where(flat & (w - 1) > 0, flat - 1, -1)
         leaves = np.full(n * w, _NONE)
         pairs = np.flatnonzero(following >= 0)
-        leaves[pairs] = self._values(sym[pairs], sym[pairs + 1], pairs % w, w)
+        leaves[pairs] = self._values(sym[pairs], sym[pairs + 1], pairs & (w - 1), w)
         levels = [leaves]
         while len(levels[-1]) > n:
             levels.append(np.minimum(levels[-1][0::2], levels[-1][1::2]))
         active = np.flatnonzero(levels[-1] < _NONE)
         while len(active):
             best = levels[-1][active]
-            left = active * w + best % w
+            left = active * w + (best & (w - 1))
             right = following[left]
             after = following[right]
             before = previous[left]
-            sym[left] = self._pairs.merged[best // w]
+            sym[left] = self._pairs.merged[best >> shift]
             sym[right] = -1
             following[left] = after
             has_after, has_before = after >= 0, before >= 0
@@ -240,9 +252,9 @@ class BytePairEncoder:
             leaves[right] = _NONE
             leaves[left] = _NONE
             a = left[has_after]
-            leaves[a] = self._values(sym[a], sym[after[has_after]], a % w, w)
+            leaves[a] = self._values(sym[a], sym[after[has_after]], a & (w - 1), w)
             b = before[has_before]
-            leaves[b] = self._values(sym[b], sym[left[has_before]], b % w, w)
+            leaves[b] = self._values(sym[b], sym[left[has_before]], b & (w - 1), w)
             changed = np.concatenate((left, right, b))
             for low, high in zip(levels, levels[1:], strict=False):
                 changed = changed >> 1
@@ -265,17 +277,6 @@ class BytePairEncoder:
         return b"".join(map(self._token_bytes.__getitem__, numbers)).decode("utf-8", "replace")
 
 
-class _Spare(dict):
-    """Words that found no room in the full cache, before the cached ones."""
-
-    def __init__(self, first: dict[str, bytes]) -> None:
-        super().__init__()
-        self.first = first
-
-    def __missing__(self, key: str) -> bytes:
-        return self.first[key]
-
-
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str) -> BytePairEncoder:
     return BytePairEncoder(vocabulary)
@@ -302,7 +303,7 @@ def encoded_batches(
         for k in range(0, batch.num_rows, _BATCH):
             part = batch.slice(k, _BATCH)
             texts = part.column("text").to_pylist()
-            yield part.column("doc_id"), list(encoder.encode_all([t or "" for t in texts]))
+            yield part.column("doc_id"), encoder.encode_all([t or "" for t in texts])
 
 
 def encode_documents(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridgeline.llm.scratch import Scratch
 
 _FIELD = "<*>"
+_DIGITS = r"[^ ]*[0-9][^ ]*"
 
 
 def _lines(text: Column) -> Column:
@@ -16,7 +17,7 @@ def _lines(text: Column) -> Column:
 
 def _tokens(line: Column) -> Column:
     """Words of a line, with every word that holds a digit as a variable field."""
-    return F.split(F.regexp_replace(F.trim(line), r"[^ ]*[0-9][^ ]*", _FIELD), " +")
+    return F.split(F.regexp_replace(F.trim(line), _DIGITS, _FIELD), " ")
 
 
 def drop_recurring_lines(
@@ -46,18 +47,23 @@ def drop_recurring_lines(
     """
     plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
     hashes = F.array_sort(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x))))
+    line = F.trim("line")
+    n_words = F.length(line) - F.length(F.translate(line, " ", "")) + 1
+    leading = F.regexp_replace(F.substring_index(line, " ", depth), _DIGITS, _FIELD)
     lines = (
         plain.select("doc", _lines(F.col("text")).alias("lines"), F.slice(hashes, 1, 2).alias("least"))
         .select("doc", "least", F.posexplode("lines").alias("at", "line"))
-        .withColumn("words", _tokens(F.col("line")))
-        .where(F.size("words") >= min_tokens)
-        .withColumn("leaf", F.xxhash64(F.size("words"), F.slice("words", 1, depth)))
-        # another line of the same document, equal in most of its copies
-        .withColumn(
-            "origin",
-            F.when(F.xxhash64("line") == F.get("least", F.lit(0)), F.get("least", F.lit(1))).otherwise(
-                F.get("least", F.lit(0))
-            ),
+        .select("doc", "least", "at", "line", F.xxhash64("line").alias("hash"), n_words.alias("n_words"))
+        .where(F.col("n_words") >= min_tokens)
+        .select(
+            "doc",
+            "at",
+            "line",
+            F.xxhash64("n_words", leading).alias("leaf"),
+            # another line of the same document, equal in most of its copies
+            F.when(F.col("hash") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
+            .otherwise(F.get("least", F.lit(0)))
+            .alias("origin"),
         )
     )
     with Scratch(docs.sparkSession) as scratch:
@@ -67,7 +73,9 @@ def drop_recurring_lines(
             "leaves",
         )
         shared = scratch.store(
-            lines.join(leaves, "leaf").select("doc", "at", "leaf", "origin", "words", F.xxhash64("words").alias("line_id")),
+            lines.join(leaves.hint("merge"), "leaf")
+            .select("doc", "at", "leaf", "origin", _tokens(F.col("line")).alias("words"))
+            .withColumn("line_id", F.xxhash64("words")),
             "shared-lines",
         )
         # equal lines take part once, with their number
@@ -106,7 +114,7 @@ def drop_recurring_lines(
     kept = F.filter(_lines(F.col("_text")), lambda x, i: ~F.array_contains("_dropped", i))
     return (
         docs.withColumnRenamed(text_col, "_text")
-        .join(dropped.select(F.col("doc").alias("_doc"), F.col("dropped").alias("_dropped")), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
+        .join(dropped.select(F.col("doc").alias("_doc"), F.col("dropped").alias("_dropped")).hint("merge"), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
         .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")))
         .select(*(F.col(f"`{c}`") for c in docs.columns))
     )

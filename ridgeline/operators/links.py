@@ -57,7 +57,8 @@ def extract_anchors(pages: DataFrame, tag: str = "div", container_id: str | None
 def decode_href(h: Column) -> Column:
     """URL-decode an href (``+`` is a space); the raw text when a ``%`` is
     not followed by two hex digits."""
-    return F.coalesce(F.try_url_decode(h), h)
+    undecodable = h.rlike("%(?![0-9A-Fa-f]{2})")  # the decoder itself would take a sign for a digit
+    return F.when(undecodable, h).otherwise(F.coalesce(F.try_url_decode(h), h))
 
 
 def article_name(h: Column) -> Column:

@@ -16,9 +16,7 @@ the dangling pages (listed, no links), ``a`` the teleport probability
 All start from ``1/N`` (in ``redistribute`` only pages hold rank). Only
 ``vertex`` conserves total rank and is the default.
 
-Execution plan of one step for a large graph, designed so the edge table
-never moves (a graph of at most ``broadcast_vertices`` vertices instead
-broadcasts its rank vector to the edges, leaving one shuffle per step):
+Execution plan of one step, designed so the edge table never moves:
 
 * the edges are laid out once, hash-partitioned by ``(src, salt)`` and
   checkpointed; a source with more than ``salt_edges`` links is spread over
@@ -71,9 +69,8 @@ def fixed_layout(spark: SparkSession) -> Iterator[None]:
 
 LINKED, DANGLING, DEAD = "linked", "dangling", "dead"
 DEFAULT_SALT_EDGES = 100_000
-# Rank vectors of at most this many vertices (a few MB) are broadcast to the
-# edges; larger graphs ship ranks through the salted shuffle layout.
-DEFAULT_BROADCAST_VERTICES = 200_000
+# Edges of a partition, from which the number of partitions follows.
+EDGES_PER_PARTITION = 500_000
 
 
 @dataclass
@@ -101,7 +98,6 @@ class RankGraph:
     mode: str
     teleport: float
     partitions: int
-    broadcast_ranks: bool = False
 
     @property
     def spark(self) -> SparkSession:
@@ -129,15 +125,10 @@ class RankGraph:
             F.explode(F.sequence(F.lit(0), F.col("salts") - F.lit(1))).alias("salt"),
             "rank",
         )
-        if self.broadcast_ranks:
-            # A rank vector of checked, small size goes to every task whole;
-            # the only shuffle is of the partial sums per target.
-            met = self.edges.join(F.broadcast(sent.filter(F.col("salt") == 0).drop("salt")), "src")
-        else:
-            # The edges stay where they are: the sent ranks are shuffled to
-            # the edges' (src, salt) partitions and hashed there, per
-            # partition. The edge table is never broadcast or re-shuffled.
-            met = self.edges.join(sent.hint("shuffle_hash"), ["src", "salt"])
+        # The edges stay where they are: the sent ranks are shuffled to the
+        # edges' (src, salt) partitions and hashed there, per partition. The
+        # edge table is never broadcast or re-shuffled.
+        met = self.edges.join(sent.hint("shuffle_hash"), ["src", "salt"])
         contributions = met.groupBy(F.col("dst").alias("v")).agg(
             F.sum(F.col("rank") * F.col("weight")).alias("c"))
         before = F.col("prev") if "prev" in ranks.columns else F.lit(None).cast("double")
@@ -244,31 +235,32 @@ class RankGraph:
         return self._ranked(ranks).select(F.col("v").alias(key), "rank")
 
 
-def _partitions(spark: SparkSession, num_partitions: int | None) -> int:
-    return num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(kinds: DataFrame, num_partitions: int | None) -> int:
+    if num_partitions:
+        return num_partitions
+    edges = kinds.agg(F.sum("out_degree")).first()[0] or 0
+    return max(1, -(-edges // EDGES_PER_PARTITION))
 
 
 def prepare_graph(edges: DataFrame, kinds: DataFrame, dead_links: str = "vertex", teleport: float = 0.15,
-                  salt_edges: int = DEFAULT_SALT_EDGES, num_partitions: int | None = None,
-                  broadcast_vertices: int = DEFAULT_BROADCAST_VERTICES) -> RankGraph:
+                  salt_edges: int = DEFAULT_SALT_EDGES, num_partitions: int | None = None) -> RankGraph:
     """Lay out ``edges(src, dst, weight, out_degree)`` and vertex
     ``kinds(v, kind)`` for ranking. Both tables are checkpointed once.
 
-    The vertex table is written first and counted while it is written; a
-    graph of at most ``broadcast_vertices`` vertices broadcasts its rank
-    vector each step, a larger one uses the salted layout."""
+    The number of partitions follows from the number of edges, unless
+    ``num_partitions`` sets it."""
     if dead_links not in MODES:
         raise ValueError(f"dead_links must be one of {MODES}")
     spark = edges.sparkSession
     checkpoint_dir(spark)
-    parts = _partitions(spark, num_partitions)
+    parts = _partitions(kinds, num_partitions)
     salts = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(salt_edges))).cast("int"))
     with fixed_layout(spark):
-        return _lay_out(edges, kinds, salts, dead_links, teleport, parts, broadcast_vertices)
+        return _lay_out(edges, kinds, salts, dead_links, teleport, parts)
 
 
 def _lay_out(edges: DataFrame, kinds: DataFrame, salts, dead_links: str, teleport: float,
-             parts: int, broadcast_vertices: int) -> RankGraph:
+             parts: int) -> RankGraph:
     sizes = Observation("rank-graph-sizes")
     state = (
         kinds.select(
@@ -285,16 +277,13 @@ def _lay_out(edges: DataFrame, kinds: DataFrame, salts, dead_links: str, telepor
     pages = int(counted.get("pages") or 0)
     vertices = pages + int(counted.get("dead") or 0)
     n = vertices if dead_links == "vertex" else pages
-    broadcast = vertices <= broadcast_vertices
     laid = edges.select(
         "src",
-        (F.lit(0) if broadcast else F.pmod(F.xxhash64("dst"), salts.cast("long")).cast("int")).alias("salt"),
+        F.pmod(F.xxhash64("dst"), salts.cast("long")).cast("int").alias("salt"),
         "dst",
         F.col("weight").cast("double").alias("weight"),
-    )
-    if not broadcast:
-        laid = laid.repartition(parts, "src", "salt")
-    return RankGraph(laid.checkpoint(eager=True), state, n, dead_links, teleport, parts, broadcast)
+    ).repartition(parts, "src", "salt")
+    return RankGraph(laid.checkpoint(eager=True), state, n, dead_links, teleport, parts)
 
 
 def _adjacency_kinds(adj: DataFrame) -> DataFrame:
@@ -311,8 +300,7 @@ def _adjacency_kinds(adj: DataFrame) -> DataFrame:
 
 def adjacency_graph(adj: DataFrame, dead_links: str = "vertex", teleport: float = 0.15,
                     salt_edges: int = DEFAULT_SALT_EDGES, num_partitions: int | None = None,
-                    materialize: bool = True,
-                    broadcast_vertices: int = DEFAULT_BROADCAST_VERTICES) -> RankGraph:
+                    materialize: bool = True) -> RankGraph:
     """Rank layout of an adjacency graph ``page, links`` (distinct links):
     each edge weighted ``1 / out_degree``. With ``materialize`` the graph is
     checkpointed first, so that however costly its derivation (HTML
@@ -321,16 +309,18 @@ def adjacency_graph(adj: DataFrame, dead_links: str = "vertex", teleport: float
         checkpoint_dir(adj.sparkSession)
         adj = adj.checkpoint(eager=True)
     edges = to_edges(adj).withColumn("weight", F.lit(1.0) / F.col("out_degree"))
-    return prepare_graph(edges, _adjacency_kinds(adj), dead_links, teleport, salt_edges, num_partitions,
-                         broadcast_vertices)
+    return prepare_graph(edges, _adjacency_kinds(adj), dead_links, teleport, salt_edges, num_partitions)
 
 
 def matrix_graph(entries: DataFrame, teleport: float = 0.15, salt_edges: int = DEFAULT_SALT_EDGES,
-                 num_partitions: int | None = None,
-                 broadcast_vertices: int = DEFAULT_BROADCAST_VERTICES) -> RankGraph:
+                 num_partitions: int | None = None) -> RankGraph:
     """Rank layout of a stored matrix ``src, dst, weight`` whose rows with a
     null ``dst`` mark vertices without entries; the stored weights are used
     as given. Ids without entries are dangling."""
+    # written once, with adaptive execution on: it splits the large partitions
+    # of whatever joins the entries come from
+    checkpoint_dir(entries.sparkSession)
+    entries = entries.checkpoint(eager=True)
     nonempty = entries.filter(F.col("dst").isNotNull())
     degree = nonempty.groupBy("src").agg(F.count("*").alias("out_degree"))
     edges = nonempty.join(degree, "src")
@@ -342,17 +332,15 @@ def matrix_graph(entries: DataFrame, teleport: float = 0.15, salt_edges: int = D
     dead = targets.join(rows, "v", "left_anti").select(
         "v", F.lit(DEAD).alias("kind"), F.lit(0).cast("long").alias("out_degree"))
     kinds = linked.unionByName(empty).unionByName(dead)
-    return prepare_graph(edges, kinds, "vertex", teleport, salt_edges, num_partitions, broadcast_vertices)
+    return prepare_graph(edges, kinds, "vertex", teleport, salt_edges, num_partitions)
 
 
 def pagerank(adj: DataFrame, iterations: int = 10, teleport: float = 0.15, dead_links: str = "vertex",
-             salt_edges: int = DEFAULT_SALT_EDGES, materialize: bool = True,
-             broadcast_vertices: int = DEFAULT_BROADCAST_VERTICES) -> DataFrame:
+             salt_edges: int = DEFAULT_SALT_EDGES, materialize: bool = True) -> DataFrame:
     """Ranks ``page, rank`` after exactly ``iterations`` steps (no
     convergence test). An empty graph gives no rows. Pass
     ``materialize=False`` when ``adj`` is already checkpointed."""
-    graph = adjacency_graph(adj, dead_links, teleport, salt_edges, materialize=materialize,
-                            broadcast_vertices=broadcast_vertices)
+    graph = adjacency_graph(adj, dead_links, teleport, salt_edges, materialize=materialize)
     if graph.n == 0:
         return graph.state.select(F.col("v").alias("page"), F.lit(0.0).alias("rank")).limit(0)
     final, _, _ = graph.run(iterations)

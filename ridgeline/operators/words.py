@@ -9,19 +9,11 @@ up a large share of the corpus costs one row per partition.
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridgeline.functions.text import tokens
-from ridgeline.operators.graph import _one_row
 from ridgeline.operators.ordering import top_k
-from ridgeline.session import checkpoint_dir
 
 
 def token_rows(lines: DataFrame, column: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -42,16 +34,18 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
 def corpus_token_totals(lines: DataFrame, column: str = "text") -> DataFrame:
     """One row: ``lines``, ``empty_lines`` (no token), ``tokens`` and
     ``words`` (distinct tokens, exact)."""
-    sized = lines.select(F.size(tokens(column)).alias("k"))
-    per_line = sized.agg(
-        F.count("*").alias("lines"),
-        F.count(F.when(F.col("k") == 0, 1)).alias("empty_lines"),
-        F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("tokens"),
+    # one row per token, and one without a word for an empty line
+    rows = lines.select(F.posexplode_outer(tokens(column)).alias("at", "word"))
+    by_word = rows.groupBy("word").agg(
+        F.count("*").alias("n"), F.count(F.when(F.coalesce("at", F.lit(0)) == 0, 1)).alias("first")
+    )
+    found = F.col("word").isNotNull()
+    return by_word.agg(
+        F.coalesce(F.sum("first"), F.lit(0)).cast("long").alias("lines"),
+        F.coalesce(F.sum(F.when(~found, F.col("n"))), F.lit(0)).cast("long").alias("empty_lines"),
+        F.coalesce(F.sum(F.when(found, F.col("n"))), F.lit(0)).cast("long").alias("tokens"),
+        F.count("word").alias("words"),
     )
-    words = token_rows(lines, column).distinct().agg(F.count("*").alias("words"))
-    parts = {name: per_line.select(name) for name in ("lines", "empty_lines", "tokens")}
-    parts["words"] = words
-    return _one_row(parts)
 
 
 def approx_distinct_words(lines: DataFrame, column: str = "text", rsd: float = 0.005) -> DataFrame:
@@ -64,71 +58,13 @@ def approx_distinct_words(lines: DataFrame, column: str = "text", rsd: float = 0
     )
 
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("excess", T.LongType()),
-    T.StructField("floor", T.LongType()),
-    T.StructField("tokens", T.LongType()),
-])
-
-
-def _partition_summary(capacity: int):
-    """Per partition: exact local counts, truncated to the ``capacity``
-    largest. Emits ``(word, count - floor)`` for the kept words and one
-    ``(null, floor, tokens)`` row, where ``floor`` is the largest count left
-    out (an upper bound for any word not kept)."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        total = 0
-        for batch in batches:
-            vc = batch["word"].value_counts()
-            counts.update(dict(zip(vc.index, vc.values.tolist())))
-            total += len(batch)
-        ranked = counts.most_common(capacity + 1)
-        floor = ranked[capacity][1] if len(ranked) > capacity else 0
-        kept = ranked[:capacity]
-        words = pd.DataFrame({
-            "word": [w for w, _ in kept],
-            "excess": [c - floor for _, c in kept],
-            "floor": [0] * len(kept),
-            "tokens": [0] * len(kept),
-        })
-        meta = pd.DataFrame({"word": [None], "excess": [0], "floor": [floor], "tokens": [total]})
-        yield pd.concat([words, meta], ignore_index=True).astype(
-            {"excess": "int64", "floor": "int64", "tokens": "int64"})
-
-    return summarize
-
-
-def frequent_words(lines: DataFrame, column: str = "text", support: float = 0.001,
-                   error: float = 0.0005) -> DataFrame:
-    """``word, n, share``: every word with at least ``support * T``
-    occurrences (T = all tokens), none with fewer than
-    ``(support - error) * T``, and estimates ``n`` that are never below the
-    true count and at most ``error * T`` above it.
-
-    Bounded memory: each partition keeps only its ``ceil(1/error)`` most
-    frequent words with a floor (the largest count it dropped, at most
-    ``T_p / (capacity + 1)``). A word's estimate adds its kept counts and the
-    floors of partitions that dropped it; the floors together are below
-    ``error * T``, which gives the bounds deterministically. Only
-    ``capacity`` rows per partition are shuffled, however many distinct
-    words there are."""
-    capacity = math.ceil(1.0 / error)
-    summaries = token_rows(lines, column).mapInPandas(_partition_summary(capacity), _SUMMARY_SCHEMA)
-    checkpoint_dir(lines.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    meta = summaries.filter(F.col("word").isNull()).agg(
-        F.coalesce(F.sum("floor"), F.lit(0)).alias("floors"), F.coalesce(F.sum("tokens"), F.lit(0)).alias("t")
-    ).collect()[0]
-    floors, total = int(meta["floors"]), int(meta["t"])
-    if total == 0:
-        return summaries.select("word", F.col("excess").alias("n"), F.lit(0.0).alias("share")).limit(0)
-    estimates = summaries.filter(F.col("word").isNotNull()).groupBy("word").agg(
-        (F.sum("excess") + F.lit(floors)).cast("long").alias("n")
-    )
-    return estimates.filter(F.col("n") >= F.lit(support * total)).select(
+def frequent_words(lines: DataFrame, column: str = "text", support: float = 0.001) -> DataFrame:
+    """``word, n, share``: every word that makes up at least ``support`` of
+    all tokens, with its exact count.
+
+    Spark's aggregation spills to disk when the words outgrow its memory, so
+    exact counts need no more of it than estimates would."""
+    total = lines.agg(F.sum(F.size(tokens(column)))).first()[0] or 0
+    return word_count(lines, column).filter(F.col("n") >= F.lit(support * total)).select(
         "word", "n", (F.col("n") / F.lit(float(total))).alias("share")
     )
-

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -201,6 +202,19 @@ def pagerank_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "step int, rank_sum double, l1_change double, max_rank double")
 
 
+def pagerank_top_pages_by_step(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10) -> DataFrame:
+    """The ``k`` best pages after each step, to see when the order settles."""
+    graph = ranking.adjacency_graph(adjacency_graph(spark, data_dir))
+    tops: list[DataFrame] = []
+
+    def keep(step: int, ranks: DataFrame) -> None:
+        top = top_k(graph.output(ranks), "rank", "page", k, rounding=9)
+        tops.append(top.select(F.lit(step).cast("int").alias("step"), "pos", "page", "rank"))
+
+    graph.run(iterations, on_step=keep)
+    return reduce(DataFrame.unionByName, tops)
+
+
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank run until one step changes ranks by under 1e-10 in total."""
     ranks, steps = ranking.pagerank_until(adjacency_graph(spark, data_dir), tolerance=1e-10, max_steps=200)

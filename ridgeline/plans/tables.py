@@ -18,20 +18,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer partitions than the cluster has
-    cores (a small file with one row group) so the per-row work that follows
-    runs in parallel. Inputs that already split into enough partitions, as
-    any large input does, are left alone and cost no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def load_table(spark: SparkSession, data_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """One stored table, pruned to ``columns`` before any spreading."""
+    """One stored table, pruned to ``columns``."""
     df = spark.read.parquet(table_path(data_dir, name))
     if columns is not None:
         df = df.select(*columns)
-    return spread(df)
+    return df

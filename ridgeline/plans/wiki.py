@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import graph, links, ranking
 from ridgeline.operators.ordering import top_k
 from ridgeline.plans.tables import load_table
-from ridgeline.session import build_session, checkpoint_dir
+from ridgeline.session import build_session, checkpoint_dir, path_exists
 from ridgeline.sources import adjacency as adj_io
 from ridgeline.sources import ranking_text
 from ridgeline.sources.page_dump import read_page_dump
@@ -125,6 +125,7 @@ def repeated_page_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vertex count and the exact number of kept lines."""
+    checkpoint_dir(spark)
     per_line = links.resolve_links(_kept_lines(spark, data_dir)).select("page", "links")
     per_line = per_line.checkpoint(eager=True)
     estimate = graph.approx_vertex_count(per_line)
@@ -197,6 +198,7 @@ def run_link_graph(spark: SparkSession, input_path: str, output_path: str, sep:
                    overwrite: bool = False) -> None:
     """Dump files to adjacency text lines ``page<sep>[a, b]``; refuses
     names containing the separator or ``, ``."""
+    checkpoint_dir(spark)
     adj = links.build_link_graph(read_dump(spark, input_path)).checkpoint(eager=True)
     adj_io.write_adjacency(adj, output_path, sep=sep, mode="overwrite" if overwrite else "error")
 
@@ -230,6 +232,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--overwrite", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session("ridgeline-wiki")
+    if not args.overwrite and path_exists(spark, args.output):
+        raise FileExistsError(args.output)
     if args.job == "link-graph":
         run_link_graph(spark, args.input, args.output, overwrite=args.overwrite)
     elif args.job == "ranks":

@@ -59,7 +59,7 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words making up at least 0.1% of all tokens, in bounded memory."""
-    return words.frequent_words(_lines(spark, data_dir), support=0.001, error=0.0005)
+    return words.frequent_words(_lines(spark, data_dir), support=0.001)
 
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str, overwrite: bool = False) -> None:

@@ -48,6 +48,8 @@ def parse_adjacency_lines(lines: DataFrame, sep: str = "~~", text_col: str = "va
     ).filter(F.col("has_sep") & (F.col("page") != F.lit("")) & F.col("rest").rlike(r"(?s)" + shape))
     inner = F.regexp_extract(F.col("rest"), r"(?s)" + shape, 1)
     rank_text = F.regexp_extract(F.col("rest"), r"(?s)" + shape, 2)
+    # after the bracket, only a rank may follow
+    parsed = parsed.filter(F.col("rest").endswith("]") | F.trim(rank_text).try_cast("double").isNotNull())
     rows = parsed.select(
         "page",
         F.when(inner == F.lit(""), F.array().cast("array<string>"))

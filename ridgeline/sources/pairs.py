@@ -26,13 +26,13 @@ def pair_lines(df: DataFrame, key: str, value: str, sep: str = "~~") -> DataFram
 
 def parse_pair_lines(lines: DataFrame, key: str, value: str, sep: str = "~~",
                      key_type: str = "string", value_type: str = "string", text_col: str = "value") -> DataFrame:
-    """Two typed columns from lines split at the first ``sep``; lines
-    without it are skipped."""
+    """Two typed columns from lines split at the last ``sep``, since a page
+    name may contain it and a number can't; lines without it are skipped."""
     line = F.col(text_col)
-    pos = F.instr(line, sep)
-    return lines.filter(pos > 0).select(
-        F.substring(line, F.lit(1), pos - F.lit(1)).try_cast(key_type).alias(key),
-        F.substring(line, pos + F.lit(len(sep)), F.lit(1 << 30)).try_cast(value_type).alias(value),
+    shape = rf"(?s)^(.*)\Q{sep}\E(.*)\z"
+    return lines.filter(F.instr(line, sep) > 0).select(
+        F.regexp_extract(line, shape, 1).try_cast(key_type).alias(key),
+        F.regexp_extract(line, shape, 2).try_cast(value_type).alias(value),
     )
 
 

@@ -10,29 +10,32 @@ the current result as a batch DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.validation import parse_date, parse_int32, reject_reason
 from ridgeline.operators.stations import DAY_MICROS, is_reading, means_from_totals, station_totals
-from ridgeline.streaming.sinks import batch_writer, read_appended, read_latest
+from ridgeline.streaming.sinks import batch_writer, read_appended, read_latest, start
 
 # --- running station means ------------------------------------------------
 
 
-def start_station_means(feed: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
+def start_station_means(feed: DataFrame, output: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
     """Keep per-station TMIN/TMAX sums and counts current. The running
     totals live in Spark's state store; each batch writes the stations it
     changed."""
     readings = feed.filter(is_reading()).select(
         "station_id", "element", parse_int32("value").alias("value"))
     totals = station_totals(readings)
-    return (
+    return start(
         totals.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(output))
-        .start()
+        .foreachBatch(batch_writer(output)),
+        checkpoint,
+        available_now,
     )
 
 
@@ -44,98 +47,68 @@ def read_station_means(spark: SparkSession, output: str) -> DataFrame:
 # --- daily means, closed three days after the day -------------------------
 
 
-def _day_readings(feed: DataFrame, close_hours: int) -> DataFrame:
-    day = parse_date("obs_date")
-    end_us = (F.unix_date(day).cast("long") + F.lit(1)) * F.lit(DAY_MICROS)
-    close_us = end_us + F.lit(close_hours * 3_600_000_000)
-    return feed.filter(is_reading()).select(
-        "station_id",
-        day.alias("obs_date"),
-        "element",
-        parse_int32("value").alias("value"),
-        (F.unix_micros("received_at") <= close_us).alias("on_time"),
-        F.timestamp_micros(close_us).alias("closes_at"),
-        # event time: the closing time for on-time rows; late rows carry
-        # their arrival, which moves the watermark on with the arrival clock
-        F.greatest(F.timestamp_micros(close_us), F.col("received_at")).alias("event_at"),
-    )
-
+def _day_sums(output: str, close_hours: int) -> Callable[[DataFrame, int], None]:
+    write = batch_writer(output)
 
-def _late_counts(output: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("station_id", "obs_date").agg(F.count("*").alias("dropped"))
-        counts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        day = parse_date("obs_date")
+        closes = (F.unix_date(day).cast("long") + 1) * DAY_MICROS + close_hours * 3_600_000_000
+        readings = batch.filter(is_reading()).select(
+            "station_id",
+            day.alias("obs_date"),
+            "element",
+            parse_int32("value").cast("long").alias("value"),
+            "received_at",
+            (F.unix_micros("received_at") <= closes).alias("on_time"),
+        )
+        sums = []
+        for element in ("TMIN", "TMAX"):
+            value = F.when(F.col("on_time") & (F.col("element") == element), F.col("value"))
+            sums += [F.sum(value).alias(f"{element.lower()}_sum"), F.count(value).alias(f"{element.lower()}_n")]
+        write(
+            readings.groupBy("station_id", "obs_date").agg(
+                *sums,
+                F.count_if("on_time").alias("on_time"),
+                F.count_if(~F.col("on_time")).alias("dropped"),
+                F.max("received_at").alias("newest"),
+            ),
+            batch_id,
+        )
 
-    return write
+    return add
 
 
 def start_daily_means(feed: DataFrame, output: str, checkpoint: str, close_hours: int = 72,
-                      arrival_spread_hours: int = 24) -> list[StreamingQuery]:
+                      available_now: bool = False) -> StreamingQuery:
     """Daily TMIN/TMAX per station. A reading is on time when it arrives at
     most ``close_hours`` after the end of its day (midnight UTC after it);
     later readings are left out of their day and counted as ``dropped``.
 
-    Two queries over the same feed, with checkpoints below ``checkpoint``:
-
-    * on-time readings are summed per station and day in Spark's state
-      store, keyed with the day's closing time as event time; a day is
-      emitted once, in append mode, when the watermark passes its closing
-      time. Late rows feed the watermark with their arrival time, so it
-      follows the arrival clock. It trails by ``close_hours +
-      arrival_spread_hours`` (readings of a day can arrive before the day
-      ends), so an on-time reading is never discarded as late by Spark:
-      lateness is decided by the exact rule above, row by row;
-    * late readings are counted per station and day, batch by batch.
-
-    Results go to ``output/days`` and ``output/late``.
-    """
-    readings = _day_readings(feed, close_hours)
-    delay = f"{close_hours + arrival_spread_hours} hours"
-    tmin = F.col("element") == F.lit("TMIN")
-    tmax = F.col("element") == F.lit("TMAX")
-    value = F.col("value").cast("long")
-    days = (
-        readings.withWatermark("event_at", delay)
-        # on time exactly when the event time is the closing time; stated on
-        # event_at so that the optimizer keeps the filter above the
-        # watermark and late rows still advance it
-        .filter(F.col("event_at") == F.col("closes_at"))
-        .groupBy("station_id", "obs_date", "event_at")
-        .agg(
-            F.coalesce(F.sum(F.when(tmin, value)), F.lit(0)).alias("tmin_sum"),
-            F.count(F.when(tmin, value)).alias("tmin_n"),
-            F.coalesce(F.sum(F.when(tmax, value)), F.lit(0)).alias("tmax_sum"),
-            F.count(F.when(tmax, value)).alias("tmax_n"),
-        )
-    )
-    day_query = (
-        days.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{checkpoint}/days")
-        .foreachBatch(batch_writer(f"{output}/days"))
-        .start()
-    )
-    late_query = (
-        readings.filter(~F.col("on_time")).writeStream
-        .option("checkpointLocation", f"{checkpoint}/late")
-        .foreachBatch(_late_counts(f"{output}/late"))
-        .start()
-    )
-    return [day_query, late_query]
+    Each batch adds its sums per station and day to ``output``. Sums merge in
+    any order, and whether a reading is late depends on that reading alone, so
+    a misdated one touches no other day."""
+    return start(feed.writeStream.foreachBatch(_day_sums(output, close_hours)), checkpoint, available_now)
 
 
-def read_daily_means(spark: SparkSession, output: str) -> DataFrame:
+def read_daily_means(spark: SparkSession, output: str, close_hours: int = 72, ended: bool = False) -> DataFrame:
     """``station_id, obs_date, mean_tmin, mean_tmax, dropped`` for every
-    closed day with an on-time reading."""
-    days = read_appended(spark, f"{output}/days")
-    late = read_appended(spark, f"{output}/late", "station_id string, obs_date date, dropped long")
-    late = late.groupBy("station_id", "obs_date").agg(F.sum("dropped").cast("long").alias("dropped"))
-    joined = days.join(late, ["station_id", "obs_date"], "left")
-    return joined.select(
+    closed day with an on-time reading. Arrival times alone are the clock: a
+    day is closed once a reading has arrived ``close_hours`` after its end, or
+    when the feed has ``ended``."""
+    sums = read_appended(spark, output)
+    days = sums.groupBy("station_id", "obs_date").agg(
+        *(F.sum(c).alias(c) for c in ("tmin_sum", "tmin_n", "tmax_sum", "tmax_n", "on_time", "dropped"))
+    ).filter(F.col("on_time") > 0)
+    if not ended:
+        clock = sums.agg(F.unix_micros(F.max("newest"))).first()[0] or 0
+        closes = (F.unix_date("obs_date").cast("long") + 1) * DAY_MICROS + close_hours * 3_600_000_000
+        days = days.filter(closes < clock)
+    return days.select(
         "station_id",
         "obs_date",
         F.try_divide(F.col("tmin_sum"), F.nullif(F.col("tmin_n"), F.lit(0))).alias("mean_tmin"),
         F.try_divide(F.col("tmax_sum"), F.nullif(F.col("tmax_n"), F.lit(0))).alias("mean_tmax"),
-        F.coalesce("dropped", F.lit(0).cast("long")).alias("dropped"),
+        "dropped",
     )
 
 
@@ -164,15 +137,17 @@ def _split_batch(clean_path: str, quarantine_path: str):
     return write
 
 
-def start_quarantine(feed: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str) -> StreamingQuery:
+def start_quarantine(feed: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
+                      available_now: bool = False) -> StreamingQuery:
     """Continuously split the feed: rows passing every check go, typed, to
     ``clean_path`` (with their original date and value text beside the typed
     columns); failing rows go, as written, to ``quarantine_path`` with the
     first failing check as ``reason``."""
-    return (
-        feed.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_split_batch(clean_path, quarantine_path))
-        .start()
+    return start(
+        feed.writeStream
+        .foreachBatch(_split_batch(clean_path, quarantine_path)),
+        checkpoint,
+        available_now,
     )
 
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.operators.words import word_count
-from ridgeline.streaming.sinks import batch_writer, read_latest
+from ridgeline.streaming.sinks import batch_writer, read_latest, start
 
 
-def start_word_counts(lines: DataFrame, output: str, checkpoint: str, column: str = "text") -> StreamingQuery:
+def start_word_counts(lines: DataFrame, output: str, checkpoint: str, column: str = "text",
+                      available_now: bool = False) -> StreamingQuery:
     """Running ``word, n`` in Spark's state store; each batch writes the
     words it changed."""
-    return (
+    return start(
         word_count(lines, column).writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(output))
-        .start()
+        .foreachBatch(batch_writer(output)),
+        checkpoint,
+        available_now,
     )
 
 

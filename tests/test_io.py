@@ -171,3 +171,25 @@ def test_rendered_lines_read_back(spark, sf001):
         page, rank = r.line[1:-1].rsplit(",", 1)
         # two separate runs: sums of doubles may differ in the last bits
         assert page == top[r.pos][0] and float(rank) == pytest.approx(top[r.pos][1], rel=1e-12)
+
+
+def test_only_a_rank_may_follow_the_bracket(spark):
+    lines = spark.createDataFrame([(x,) for x in ("J~~[A]~~junk", "K~~[A]~~0.5", "L~~[A]", "M~~[A]~~")], "value string")
+    from ridgeline.sources.adjacency import parse_adjacency_lines
+
+    assert {r.page: r["rank"] for r in parse_adjacency_lines(lines).collect()} == {"K": 0.5, "L": None}
+
+
+def test_names_with_the_separator_keep_it(spark):
+    from ridgeline.sources.pairs import parse_pair_lines
+
+    row = parse_pair_lines(spark.createDataFrame([("B~~C~~7",)], "value string"), "page", "id", value_type="long").first()
+    assert (row.page, row.id) == ("B~~C", 7)
+
+
+def test_undecodable_href_stays_raw(spark):
+    from ridgeline.operators.links import decode_href
+
+    hrefs = spark.createDataFrame([("../100%+Cotton.html",), ("../a%C3%A9+b.html",)], "h string")
+    got = [r[0] for r in hrefs.select(decode_href(F.col("h"))).collect()]
+    assert got == ["../100%+Cotton.html", "../a\u00e9 b.html"]

@@ -31,8 +31,7 @@ def test_page_parse_is_the_only_python(spark, sf001):
 
 
 def test_rank_step_does_not_move_edges(spark, sf001):
-    graph = ranking.adjacency_graph(adjacency.adjacency_graph(spark, sf001), broadcast_vertices=0)
-    assert not graph.broadcast_ranks
+    graph = ranking.adjacency_graph(adjacency.adjacency_graph(spark, sf001))
     with ranking.fixed_layout(spark):
         plan = _plan(graph._gather(graph.initial_ranks()))
     assert "BroadcastExchange" not in plan
@@ -41,14 +40,13 @@ def test_rank_step_does_not_move_edges(spark, sf001):
     assert "hashpartitioning(src" in plan and "hashpartitioning(dst" in plan
 
 
-def test_small_rank_vector_is_broadcast(spark, sf001):
-    graph = ranking.adjacency_graph(adjacency.adjacency_graph(spark, sf001))
-    assert graph.broadcast_ranks
-    with ranking.fixed_layout(spark):
-        plan = _plan(graph._gather(graph.initial_ranks()))
-    # the rank vector is broadcast; only the partial sums are shuffled
-    assert plan.count("BroadcastExchange") == 1
-    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(dst" in plan
+def test_raw_rows_are_aggregated_before_any_shuffle(spark, sf001):
+    plan = _plan(weather.station_temperature_means(spark, sf001))
+    assert "RoundRobinPartitioning" not in plan and plan.count("Exchange") == 1
+
+
+def test_token_totals_scan_the_corpus_once(spark, sf001):
+    assert _plan(words.corpus_token_totals(spark, sf001)).count("FileScan") == 1
 
 
 def test_vertex_ids_use_range_partitioning(spark, sf001):

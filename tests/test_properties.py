@@ -55,10 +55,9 @@ def _adj(spark, graph):
 
 
 @SLOW
-@given(graph=graphs(), mode=st.sampled_from(ranking.MODES), salt=st.sampled_from([1, 2, 100_000]),
-       broadcast=st.sampled_from([0, 1_000]))
-def test_pagerank_matches_direct_evaluation(spark, graph, mode, salt, broadcast):
-    ranks = ranking.pagerank(_adj(spark, graph), dead_links=mode, salt_edges=salt, broadcast_vertices=broadcast)
+@given(graph=graphs(), mode=st.sampled_from(ranking.MODES), salt=st.sampled_from([1, 2, 100_000]))
+def test_pagerank_matches_direct_evaluation(spark, graph, mode, salt):
+    ranks = ranking.pagerank(_adj(spark, graph), dead_links=mode, salt_edges=salt)
     got = {r.page: r.rank for r in ranks.collect()}
     want = python_pagerank(graph, mode)
     assert got.keys() == want.keys()

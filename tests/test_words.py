@@ -36,7 +36,7 @@ def test_frequent_words_bounds(spark, sf001, partitions, support, error):
     exact = _exact(spark, sf001)
     total = sum(exact.values())
     lines = spark.read.parquet(f"{sf001}/corpus_lines.parquet").select("text").repartition(partitions)
-    got = {r.word: r.n for r in words.frequent_words(lines, support=support, error=error).collect()}
+    got = {r.word: r.n for r in words.frequent_words(lines, support=support).collect()}
     for w, n in exact.items():
         if n >= support * total:
             assert w in got
