@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that separate tokens: space, tab, newline, carriage return and
-# form feed (the delimiter set of the classic word-count tokenizer). Every
-# other character, including no-break and zero-width spaces, is part of a
-# token.
-TOKEN_SEPARATORS = " \t\n\r\f"
+# Space, tab, newline, carriage return and form feed separate tokens. Every
+# other character, including no-break and zero-width spaces, is part of one.
 SEPARATOR_RUN = r"[ \t\n\r\f]+"
 
 

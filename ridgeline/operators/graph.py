@@ -10,9 +10,13 @@ large sources.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.session import checkpoint_dir
+
 
 def to_edges(adj: DataFrame) -> DataFrame:
     """One row per link: ``src, dst, out_degree``; pages without links give
@@ -113,3 +117,33 @@ def approx_vertex_count(adj: DataFrame, rsd: float = 0.005) -> DataFrame:
         adj.select(F.explode("links").alias("name"))
     )
     return names.agg(F.approx_count_distinct("name", rsd).alias("vertices"))
+
+
+def click_distances(adj: DataFrame, start: str | None = None) -> DataFrame:
+    """``page, clicks``: the fewest links to follow from ``start`` to every
+    vertex, null where no path leads.
+
+    ``start`` must be a page; by default it is the one with the most links,
+    ties by name. Each round follows the links of the pages reached last and
+    keeps the targets not reached before, so every link is followed once and
+    there are as many rounds as the longest shortest path has links. A graph
+    without pages gives no rows."""
+    checkpoint_dir(adj.sparkSession)
+    pages = adj if start is None else adj.filter(F.col("page") == start)
+    first = pages.select("page", F.size("links").alias("degree")).orderBy(F.desc("degree"), "page").first()
+    if first is None:
+        if start is not None:
+            raise ValueError(f"no page is named {start!r}")
+        return adj.select("page", F.lit(None).cast("int").alias("clicks"))
+    edges = to_edges(adj).select(F.col("src").alias("page"), "dst").checkpoint(eager=True)
+    latest = adj.filter(F.col("page") == first["page"]).select("page", F.lit(0).alias("clicks")).distinct()
+    reached = latest
+    for clicks in count(1):
+        targets = edges.join(latest.select("page"), "page", "left_semi").select(F.col("dst").alias("page")).distinct()
+        latest = targets.join(reached, "page", "left_anti").withColumn("clicks", F.lit(clicks)).checkpoint(eager=True)
+        if latest.isEmpty():
+            break
+        reached = reached.unionByName(latest)
+        if clicks % 10 == 0:  # keep the union short on long paths
+            reached = reached.repartition("page").checkpoint(eager=True)
+    return vertices(adj).join(reached, "page", "left")

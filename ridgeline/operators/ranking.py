@@ -36,7 +36,6 @@ Execution plan of one step, designed so the edge table never moves:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -51,21 +50,25 @@ MODES = ("vertex", "leak", "redistribute")
 
 
 @contextmanager
-def fixed_layout(spark: SparkSession) -> Iterator[None]:
+def fixed_layout(spark: SparkSession, partitions: int) -> Iterator[None]:
     """Plan with a fixed partition layout for the duration of the loop.
 
     Adaptive execution re-plans each stage at run time and, in doing so,
     forgets the hash partitioning that a checkpointed table was written
     with; every step would then shuffle the vertex state again. The loop's
-    layout is fixed by design (salted sources, a set partition count), so it
-    is planned statically and the previous setting is restored after."""
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    layout is fixed by design (salted sources, ``partitions`` partitions in
+    every shuffle), so it is planned statically and the previous settings are
+    restored after."""
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key) for key in fixed}
     try:
+        for key, value in fixed.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 LINKED, DANGLING, DEAD = "linked", "dangling", "dead"
 DEFAULT_SALT_EDGES = 100_000
@@ -215,7 +218,7 @@ class RankGraph:
         current = ranks if ranks is not None else self.initial_ranks()
         history: list[StepStats] = []
         done = start_step
-        with fixed_layout(self.spark):
+        with fixed_layout(self.spark, self.partitions):
             for t in range(start_step + 1, iterations + 1):
                 previous = current
                 current, prior = self.step(current, t)
@@ -255,7 +258,7 @@ def prepare_graph(edges: DataFrame, kinds: DataFrame, dead_links: str = "vertex"
     checkpoint_dir(spark)
     parts = _partitions(kinds, num_partitions)
     salts = F.greatest(F.lit(1), F.ceil(F.col("out_degree") / F.lit(float(salt_edges))).cast("int"))
-    with fixed_layout(spark):
+    with fixed_layout(spark, parts):
         return _lay_out(edges, kinds, salts, dead_links, teleport, parts)
 
 
@@ -387,7 +390,7 @@ def pagerank_step(adj: DataFrame, ranks: DataFrame | None = None, teleport: floa
     if graph.n == 0:
         return graph.state.select(F.col("v").alias("page"), F.lit(0.0).alias("rank")).limit(0)
     start = graph.initial_ranks() if ranks is None else graph.ranks_from(ranks)
-    with fixed_layout(graph.spark):
+    with fixed_layout(graph.spark, graph.partitions):
         stepped, _ = graph.step(start)
     return graph.output(stepped)
 
@@ -420,7 +423,3 @@ def dangling_mass(adj: DataFrame, ranks: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("kind") == F.lit(DEAD), F.col("rank"))), F.lit(0.0)).alias("dead_mass"),
     )
 
-
-def salts_for(out_degree: int, salt_edges: int = DEFAULT_SALT_EDGES) -> int:
-    """Number of salts a source with ``out_degree`` links is spread over."""
-    return max(1, math.ceil(out_degree / salt_edges))

@@ -233,3 +233,82 @@ def merge_versions(*tables: DataFrame) -> DataFrame:
         F.col("latest.source_file").alias("source_file"),
         "versions",
     )
+
+
+DAILY_ELEMENTS = ("TMAX", "TMIN", "PRCP", "SNOW", "SNWD")
+MISSING_VALUE = -9999
+
+
+def daily_weather(valid: DataFrame) -> DataFrame:
+    """One row per station and day from typed observations: ``tmax`` and
+    ``snwd`` (largest reading), ``tmin`` (smallest), ``prcp`` and ``snow``
+    (sums), null where the day has none.
+
+    Of readings delivered in several versions only the newest counts, ties
+    going to the larger value and then to a flagged row. If that one failed
+    quality control or says missing, the reading is left out. Rows are
+    shuffled once, by station and day, which serves both aggregations."""
+    flagged = F.coalesce(F.col("q_flag") != "", F.lit(False))
+    newest = (
+        valid.filter(F.col("element").isin(*DAILY_ELEMENTS))
+        .select("station_id", "obs_date", "element", "obs_time", "received_at", "value", flagged.alias("flagged"))
+        .repartition("station_id", "obs_date")
+        .groupBy("station_id", "obs_date", "element", "obs_time")
+        .agg(F.max(F.struct("received_at", "value", "flagged")).alias("newest"))
+        .filter(~F.col("newest.flagged") & (F.col("newest.value") != MISSING_VALUE))
+        .select("station_id", "obs_date", "element", F.col("newest.value").alias("value"))
+    )
+
+    def of(element: str) -> Column:
+        return F.when(F.col("element") == element, F.col("value"))
+
+    return newest.groupBy("station_id", "obs_date").agg(
+        F.max(of("TMAX")).alias("tmax"),
+        F.min(of("TMIN")).alias("tmin"),
+        F.sum(of("PRCP")).alias("prcp"),
+        F.sum(of("SNOW")).alias("snow"),
+        F.max(of("SNWD")).alias("snwd"),
+    )
+
+
+def suspect_temperatures(raw: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Readings further than ``spread`` interquartile ranges outside the
+    quartiles of their station, element and calendar month, with the bounds
+    ``low`` and ``high``.
+
+    The exact quartiles come from counts per distinct value, merged across
+    tasks, so a busy station's readings are never gathered."""
+    readings = raw.filter(is_reading()).select(
+        "station_id", parse_date("obs_date").alias("obs_date"), "element", parse_int32("value").alias("value"),
+        "source_file", "received_at",
+    ).withColumn("month", F.month("obs_date"))
+    key = ["station_id", "element", "month"]
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    bounds = readings.groupBy(*key).agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).select(
+        *key, (q1 - spread * (q3 - q1)).alias("low"), (q3 + spread * (q3 - q1)).alias("high"))
+    return readings.join(bounds, key).filter("value < low or value > high").select(
+        "station_id", "obs_date", "element", "value", "source_file", "received_at", "low", "high")
+
+
+def warming_trends(readings: DataFrame) -> DataFrame:
+    """``station_id, trend_tmin, trend_tmax``: change per decade, as the
+    median slope between every two years' means of the same calendar month.
+
+    Only monthly means are compared, so a group holds one value per year
+    however many readings a station has. Stations without two years of any
+    month are left out."""
+    monthly = readings.groupBy(
+        "station_id", "element", F.month("obs_date").alias("month"), F.year("obs_date").alias("year")
+    ).agg(F.avg("value").alias("mean"))
+    years = monthly.groupBy("station_id", "element", "month").agg(
+        F.collect_list(F.struct("year", "mean")).alias("years"))
+    earlier_later = years.select("station_id", "element", "years", F.explode("years").alias("a")).select(
+        "station_id", "element", "a", F.explode(F.filter("years", lambda b: b["year"] > F.col("a.year"))).alias("b"))
+    slopes = earlier_later.withColumn(
+        "slope", (F.col("b.mean") - F.col("a.mean")) / (F.col("b.year") - F.col("a.year")))
+
+    def trend(element: str) -> Column:
+        of_element = F.when(F.col("element") == element, F.col("slope"))
+        return F.round(10 * F.percentile(of_element, F.lit(0.5)), 6)
+
+    return slopes.groupBy("station_id").agg(trend("TMIN").alias("trend_tmin"), trend("TMAX").alias("trend_tmax"))

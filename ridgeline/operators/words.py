@@ -9,7 +9,7 @@ up a large share of the corpus costs one row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.text import tokens
@@ -68,3 +68,23 @@ def frequent_words(lines: DataFrame, column: str = "text", support: float = 0.00
     return word_count(lines, column).filter(F.col("n") >= F.lit(support * total)).select(
         "word", "n", (F.col("n") / F.lit(float(total))).alias("share")
     )
+
+
+def keywords(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
+    """``group, pos, word, n, volumes, score``: the ``k`` words that set each
+    group apart, from the counts ``group, word, n``.
+
+    A word scores ``n * ln(groups / volumes)``, where ``volumes`` is the number
+    of groups that have it. Scores are compared rounded to 9 decimals; ties go
+    to the larger ``n``, then to the word in code-point order. Spark keeps
+    each task's ``k`` best rows of a group before it shuffles them."""
+    groups = counts.agg(F.count_distinct(group)).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("volumes"))
+    scored = counts.join(spread, "word").withColumn(
+        "score", F.col("n") * F.log(F.lit(float(groups)) / F.col("volumes")))
+    best_first = Window.partitionBy(group).orderBy(F.round("score", 9).desc(), F.desc("n"), "word")
+    return (
+        scored.withColumn("pos", F.row_number().over(best_first))
+        .filter(F.col("pos") <= k)
+        .select(group, "pos", "word", "n", "volumes", "score")
+    )

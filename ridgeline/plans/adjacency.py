@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgeline.operators import graph, matrix, ranking
 from ridgeline.operators.ordering import top_k
 from ridgeline.plans.tables import load_table
-from ridgeline.session import build_session, path_exists, scratch_path
+from ridgeline.session import build_session, checkpoint_dir, path_exists, scratch_path
 from ridgeline.sources import adjacency as adj_io
 from ridgeline.sources import pairs, ranking_text, sparse_matrix
 from ridgeline.sources.text_lines import write_lines
@@ -186,11 +186,13 @@ def pagerank_resume(spark: SparkSession, data_dir: str, stop_after: int = 4) ->
 
 
 def dead_link_mode_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks of every vertex under the three treatments of dead links."""
-    adj = adjacency_graph(spark, data_dir)
+    """Ranks of every vertex under the three treatments of dead links. The
+    lines are parsed once for all three."""
+    checkpoint_dir(spark)
+    adj = adjacency_graph(spark, data_dir).checkpoint(eager=True)
     out = None
     for mode in ranking.MODES:
-        r = ranking.pagerank(adj, dead_links=mode).withColumnRenamed("rank", f"rank_{mode}")
+        r = ranking.pagerank(adj, dead_links=mode, materialize=False).withColumnRenamed("rank", f"rank_{mode}")
         out = r if out is None else out.join(r, "page", "left")
     return out.select("page", "rank_vertex", "rank_leak", "rank_redistribute")
 
@@ -203,8 +205,11 @@ def pagerank_convergence_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_top_pages_by_step(spark: SparkSession, data_dir: str, k: int = 100, iterations: int = 10) -> DataFrame:
-    """The ``k`` best pages after each step, to see when the order settles."""
+    """The ``k`` best pages after each step, to see when the order settles.
+    A graph without pages gives no rows."""
     graph = ranking.adjacency_graph(adjacency_graph(spark, data_dir))
+    if graph.n == 0:
+        return spark.createDataFrame([], "step int, pos int, page string, rank double")
     tops: list[DataFrame] = []
 
     def keep(step: int, ranks: DataFrame) -> None:

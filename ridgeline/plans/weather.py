@@ -19,7 +19,7 @@ from ridgeline.functions.validation import parse_int32
 from ridgeline.operators import stations
 from ridgeline.operators.ordering import sort_within_groups
 from ridgeline.plans.tables import load_table
-from ridgeline.session import build_session
+from ridgeline.session import build_session, scratch_path
 from ridgeline.sources import observations as obs_io
 from ridgeline.sources import weather_text
 
@@ -99,6 +99,32 @@ def late_observation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.late_observation_report(_raw(spark, data_dir))
 
 
+def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per station and day. The daily table and the quarantine
+    of invalid rows are written below the checkpoint folder."""
+    folder = scratch_path(spark, "daily-weather")
+    write_daily_weather(_raw(spark, data_dir), folder)
+    return spark.read.parquet(f"{folder}/daily")
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperatures far outside their station's usual range for the month."""
+    return stations.suspect_temperatures(_raw(spark, data_dir))
+
+
+def station_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each station's TMIN and TMAX per decade."""
+    return stations.warming_trends(stations.temperature_readings(_raw(spark, data_dir)))
+
+
+def write_daily_weather(raw: DataFrame, output_path: str, overwrite: bool = False) -> None:
+    """Write the daily weather of a feed to ``daily/`` and its invalid rows,
+    each with the reason, to ``quarantine/``."""
+    mode = "overwrite" if overwrite else "error"
+    obs_io.observation_rejects(raw).write.mode(mode).parquet(f"{output_path}/quarantine")
+    stations.daily_weather(obs_io.parse_observations(raw)).write.mode(mode).parquet(f"{output_path}/daily")
+
+
 # --- command-line jobs ---------------------------------------------------
 
 def run_station_means(spark: SparkSession, input_path: str, output_path: str,
@@ -136,12 +162,15 @@ def write_station_year_layout(year_means: DataFrame, output_path: str, overwrite
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ridgeline.plans.weather", description=__doc__)
-    parser.add_argument("job", choices=["station-means", "station-series"])
+    parser.add_argument("job", choices=["station-means", "station-series", "daily-weather"])
     parser.add_argument("input", help="CSV delivery file or folder of files")
     parser.add_argument("output", help="output folder (must not exist unless --overwrite)")
     parser.add_argument("--overwrite", action="store_true")
     args = parser.parse_args(argv)
     spark = build_session("ridgeline-weather")
+    if args.job == "daily-weather":
+        write_daily_weather(obs_io.read_observations(spark, args.input), args.output, args.overwrite)
+        return 0
     run = run_station_means if args.job == "station-means" else run_station_series
     rejected = run(spark, args.input, args.output, args.overwrite)
     print(f"rejected TMIN/TMAX rows: {rejected}", file=sys.stderr)

@@ -116,6 +116,12 @@ def out_degree_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.out_degree_histogram(link_graph(spark, data_dir))
 
 
+def wiki_click_distance(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Fewest clicks from a start page (by default the one with the most
+    links) to every article; null where readers can't get by links."""
+    return graph.click_distances(link_graph(spark, data_dir), start)
+
+
 def repeated_page_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on two or more kept lines, with their count of distinct html."""
     checkpoint_dir(spark)

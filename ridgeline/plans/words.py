@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import words
 from ridgeline.plans.tables import load_table
-from ridgeline.session import build_session
+from ridgeline.session import build_session, checkpoint_dir
 from ridgeline.sources import pairs
 from ridgeline.sources.text_lines import read_lines, write_lines
 
@@ -52,6 +52,13 @@ def corpus_token_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.corpus_token_totals(_lines(spark, data_dir))
 
 
+def volume_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 words that set each volume apart from the rest of the corpus.
+    The corpus is counted once; the counts are small beside it."""
+    checkpoint_dir(spark)
+    return words.keywords(volume_word_frequencies(spark, data_dir).checkpoint(eager=True), "source_file")
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words and exact token count."""
     return words.approx_distinct_words(_lines(spark, data_dir))

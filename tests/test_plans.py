@@ -31,8 +31,9 @@ def test_page_parse_is_the_only_python(spark, sf001):
 
 
 def test_rank_step_does_not_move_edges(spark, sf001):
-    graph = ranking.adjacency_graph(adjacency.adjacency_graph(spark, sf001))
-    with ranking.fixed_layout(spark):
+    # another number of partitions than the session's shuffles have
+    graph = ranking.adjacency_graph(adjacency.adjacency_graph(spark, sf001), num_partitions=5)
+    with ranking.fixed_layout(spark, graph.partitions):
         plan = _plan(graph._gather(graph.initial_ranks()))
     assert "BroadcastExchange" not in plan
     # exactly two shuffles: ranks sent to the edges, and the partial sums

@@ -166,3 +166,11 @@ def test_csv_reader_keeps_fields_as_written(spark, tmp_out):
     reasons = sorted(r.reason for r in obs_io.observation_rejects(raw).collect())
     assert reasons == ["bad_date", "bad_value", "bad_value", "short_row"]
     assert all(r.source_file.endswith("19900102.csv") for r in raw.collect())
+
+
+def test_daily_weather_writes_quarantine(spark, sf0001, tmp_out):
+    raw = spark.read.parquet(f"{sf0001}/observations.parquet")
+    weather.write_daily_weather(raw, tmp_out)
+    daily, bad = (spark.read.parquet(f"{tmp_out}/{t}") for t in ("daily", "quarantine"))
+    assert daily.count() == daily.select("station_id", "obs_date").distinct().count() > 0
+    assert bad.count() == weather.observation_rejects(spark, sf0001).count() > 0
