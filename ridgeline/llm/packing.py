@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from ridgeline.llm.bpe import encoded_batches, encoder_source
 from ridgeline.llm.scratch import Scratch
 
+#: What a sequence tells about each of its pieces.
+_PLACE = ["doc_id", "start", "length", "doc_tokens", "offset"]
+
 
 class _OpenWindows:
     """Open windows by remaining capacity, with a segment tree over the
@@ -89,6 +93,49 @@ def best_fit_plan(counts: dict[int, int], window: int) -> list[tuple[int, int, i
     return plan
 
 
+def _narrow(ids: bytes) -> bytes:
+    """The same ids in 16 bits each, if all of them fit, which halves what is
+    stored and shuffled on the way into the sequences."""
+    wide = np.frombuffer(ids, "<u4")
+    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
+
+
+def _wide(ids: bytes, length: int) -> bytes:
+    return np.frombuffer(ids, "<u2").astype("<u4").tobytes() if len(ids) == 2 * length else ids
+
+
+def _sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join pieces, sorted by sequence and offset, to one row per sequence."""
+    held: pa.RecordBatch | None = None  # the last sequence may go on in the next batch
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        batch = pa.concat_batches([held, batch]) if held else batch
+        numbers = batch.column("sequence_id").to_numpy()
+        last = int(np.searchsorted(numbers, numbers[-1]))
+        held = batch.slice(last)
+        if last:
+            yield _joined(batch.slice(0, last))
+    if held:
+        yield _joined(held)
+
+
+def _joined(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    numbers, first = np.unique(pieces.column("sequence_id").to_numpy(), return_index=True)
+    bounds = [*first.tolist(), pieces.num_rows]
+    lengths = pieces.column("length").to_pylist()
+    ids = [_wide(x, n) for x, n in zip(pieces.column("ids").to_pylist(), lengths, strict=True)]
+    places = pa.StructArray.from_arrays([pieces.column(c) for c in _PLACE], names=_PLACE)
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(numbers),
+            pa.array([b"".join(ids[a:b]) for a, b in pairwise(bounds)], pa.binary()),
+            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places),
+        ],
+        names=["sequence_id", "ids", "pieces"],
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     vocabulary_path: str,
@@ -96,21 +143,21 @@ def pack_documents(
     window: int = 4096,
     id_col: str = "doc_id",
     text_col: str = "text",
-    with_ids: bool = False,
 ) -> DataFrame:
-    """Lay all documents out in sequences of at most ``window`` tokens.
+    """Write all documents as sequences of at most ``window`` token ids.
 
     Each text is tokenized whole and closed with ``end_id``. Documents longer
     than a window are first cut into full windows; the rest goes to the open
     window with the least room that still holds it, longest pieces first. Only
     the number of pieces per length reaches the driver.
 
-    Returns one row per piece: ``doc_id, start`` (ids of its document before
-    it), ``length, ids_crc32`` (of the piece's ids as little-endian unsigned
-    32-bit integers), ``doc_tokens, sequence_id`` and ``offset`` (its place in
-    the sequence, without gaps), and the ``ids`` themselves if asked for. Null
-    and empty texts are a piece that holds only the end id. Rows that repeat an
-    id are documents of their own. Other columns of ``docs`` are ignored.
+    Returns one row per sequence: ``sequence_id, ids`` (little-endian unsigned
+    32-bit integers) and ``pieces``, which lists what the sequence holds from
+    its beginning on, without gaps: ``doc_id, start`` (ids of the document
+    before the piece), ``length, doc_tokens`` and ``offset`` (the piece's place
+    in the sequence). Null and empty texts are a piece that holds only the end
+    id. Rows that repeat an id are documents of their own. Other columns of
+    ``docs`` are ignored.
     """
     encoder = encoder_source(docs.sparkSession, vocabulary_path)
     end = end_id.to_bytes(4, "little")
@@ -125,20 +172,18 @@ def pack_documents(
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
                     length = len(piece) // 4
-                    rows.append((doc_id, at // 4, length, zlib.crc32(piece), len(ids) // 4, task, seen[length], piece))
+                    rows.append((doc_id, at // 4, length, len(ids) // 4, task, seen[length], _narrow(piece)))
                     seen[length] += 1
-            columns = list(zip(*rows, strict=True))[: len(types)]
+            columns = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types)
             )
 
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    types = {c: pa.int64() for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "number")}
-    if with_ids:
-        types["ids"] = pa.binary()
+    types = {c: pa.int64() for c in ("doc_id", "start", "length", "doc_tokens", "task", "number")} | {"ids": pa.binary()}
     schema = ", ".join(f"{c} {'binary' if c == 'ids' else 'long'}" for c in types)
     with Scratch(docs.sparkSession) as scratch:
-        pieces = scratch.store(plain.mapInArrow(cut, schema), "pieces")
+        pieces = scratch.store(plain.mapInArrow(cut, schema), "pieces", compression="zstd")
         per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
         before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
         numbered = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -149,19 +194,34 @@ def pack_documents(
         )
         at = F.col("number") + F.col("before")
         inside = at - F.col("first")
-        return scratch.keep(
+        placed = (
             pieces.join(numbered, ["length", "task"])
             .join(F.broadcast(plan), "length")
             .where((at >= F.col("first")) & (at < F.col("last")))
             .select(
+                (F.col("sequence") + F.floor(inside / F.col("each"))).alias("sequence_id"),
                 "doc_id",
                 "start",
                 "length",
-                "ids_crc32",
                 "doc_tokens",
-                (F.col("sequence") + F.floor(inside / F.col("each"))).alias("sequence_id"),
                 (F.col("base") + inside % F.col("each") * F.col("length")).alias("offset"),
-                *(["ids"] if with_ids else []),
-            ),
+                "ids",
+            )
+        )
+        place = ", ".join(f"{c}: long" for c in _PLACE)
+        return scratch.keep(
+            placed.repartition("sequence_id")
+            .sortWithinPartitions("sequence_id", "offset")
+            .mapInArrow(_sequences, f"sequence_id long, ids binary, pieces array<struct<{place}>>"),
             "packed",
+            compression="zstd",
         )
+
+
+def sequence_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its own part of the ids:
+    ``doc_id, start, length, doc_tokens, sequence_id, offset, ids``."""
+    own = F.expr("substring(ids, cast(4 * piece.offset + 1 as int), cast(4 * piece.length as int))")
+    return sequences.select("sequence_id", "ids", F.explode("pieces").alias("piece")).select(
+        "piece.doc_id", "piece.start", "piece.length", "piece.doc_tokens", "sequence_id", "piece.offset", own.alias("ids")
+    )

@@ -18,7 +18,7 @@ from ridgeline.llm.embedding_dedup import near_duplicate_embeddings
 from ridgeline.llm.exact_dedup import exact_duplicates
 from ridgeline.llm.line_dedup import drop_recurring_lines
 from ridgeline.llm.near_dedup import near_duplicates
-from ridgeline.llm.packing import pack_documents
+from ridgeline.llm.packing import pack_documents, sequence_pieces
 from ridgeline.llm.quality import quality_scores
 from ridgeline.llm.sharding import shard_documents
 from ridgeline.llm.token_files import read_token_files, write_token_files
@@ -60,11 +60,14 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def packed_training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096
-    tokens."""
-    return pack_documents(
+    """Write training sequences of 4096 tokens, and list where each piece of
+    each document lies in them, with the checksum of its written ids."""
+    sequences = pack_documents(
         table(spark, data_dir, "documents"), _vocabulary(tokenizer_dir, "word_bpe_49k.json"), end_id=2
     )
+    return sequence_pieces(sequences).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,18 +20,18 @@ class Scratch:
         self.spark = spark
         self._made: list[str] = []
 
-    def store(self, df: DataFrame, label: str) -> DataFrame:
-        path = self._write(df, label)
+    def store(self, df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+        path = self._write(df, label, compression)
         self._made.append(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def keep(self, df: DataFrame, label: str) -> DataFrame:
-        path = self._write(df, label)
+    def keep(self, df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
+        path = self._write(df, label, compression)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _write(self, df: DataFrame, label: str) -> str:
+    def _write(self, df: DataFrame, label: str, compression: str | None) -> str:
         path = scratch_path(self.spark, label)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
         return path
 
     def drop_stored(self) -> None:

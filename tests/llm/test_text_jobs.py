@@ -20,7 +20,7 @@ from ridgeline.llm.exact_dedup import exact_duplicates
 from ridgeline.llm.groups import in_blocks
 from ridgeline.llm.line_dedup import drop_recurring_lines
 from ridgeline.llm.near_dedup import near_duplicates
-from ridgeline.llm.packing import best_fit_plan, pack_documents
+from ridgeline.llm.packing import best_fit_plan, pack_documents, sequence_pieces
 from ridgeline.llm.quality import quality_scores
 from ridgeline.llm.sharding import hilbert_index, shard_documents
 from ridgeline.llm.token_files import pack_blocks, read_token_files, unpack_blocks, write_token_files
@@ -125,11 +125,18 @@ def test_plan_is_best_fit_decreasing():
 
 
 def test_packing_holds_every_token_once(docs, vocabularies):
-    rows = pack_documents(docs, vocabularies["word_bpe_49k"], end_id=2, window=512, with_ids=True).collect()
-    places = defaultdict(list)
-    for r in rows:
+    sequences = pack_documents(docs, vocabularies["word_bpe_49k"], end_id=2, window=512)
+    rows = sequence_pieces(sequences).withColumn("ids_crc32", F.crc32("ids")).collect()
+    places, texts = defaultdict(list), defaultdict(bytes)
+    for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         places[r.sequence_id].append((r.offset, r.length))
         assert zlib.crc32(bytes(r.ids)) == r.ids_crc32
+        texts[r.doc_id] += bytes(r.ids)
+    for r in encode_documents(docs.where("doc_id <> 3"), vocabularies["word_bpe_49k"]).collect():
+        assert texts[r.doc_id] == bytes(r.ids) + (2).to_bytes(4, "little")
+    assert {r.sequence_id: len(r.ids) // 4 for r in sequences.collect()} == {
+        k: sum(n for _, n in spans) for k, spans in places.items()
+    }
     for spans in places.values():
         spans.sort()
         ends = [o + n for o, n in spans]
