@@ -77,13 +77,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sixteen shards of equally many documents, each a narrow range of source,
-    language and length."""
+    """Write sixteen shards of equally many documents, each a narrow range of
+    source, language and length, and list what they hold."""
+    text = F.coalesce("text", F.lit(""))
     shards = shard_documents(table(spark, data_dir, "documents"), 16, ["source", "lang", "n_chars"])
     return shards.select(
         "doc_id",
-        "size",
-        "text_crc32",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",
         "slot",

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from ridgeline.llm.scratch import Scratch
+from ridgeline.session import scratch_path
 
 
 def hilbert_index(df: DataFrame, dims: list[str], bits: int, to: str) -> DataFrame:
@@ -62,15 +63,21 @@ def _edges_below(value: Column, edges: list[float]) -> Column:
     return F.when(value.isNull(), F.lit(0)).otherwise(F.size(below))
 
 
-def shard_documents(
+def _along_curve(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Range-partition and sort rows by ``keys``; ``_nth`` numbers equal ones."""
+    return rows.repartitionByRange(*keys).withColumn("_nth", F.row_number().over(Window.partitionBy(*keys).orderBy(*keys)))
+
+
+def write_shards(
     docs: DataFrame,
+    path: str,
     shards: int,
     dims: list[str],
     bits: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
-) -> DataFrame:
-    """Deal documents to shards of equal row counts, alike ones together.
+) -> None:
+    """Write documents as shards of equal row counts, alike ones together.
 
     Each of ``dims`` (numbers or strings of ``docs``) is quantised at its own
     quantiles into ``2**bits`` steps. Rows are sorted by the cell's index on
@@ -78,13 +85,10 @@ def shard_documents(
     every dimension and a filter on any of them skips most files. Rows of one
     cell are ordered by text checksum, which keeps equal texts side by side.
 
-    Returns one row per input row: ``doc_id, size`` (bytes of text plus one),
-    ``text_crc32, shard, slot`` (place in the shard, from 0) and
-    ``hilbert_index``. Row counts of shards differ by one at most. Null
-    metadata sorts first; a null text has size 1 and the checksum of an empty
-    one. Other columns are ignored. No rows give no rows.
+    The folder gets one subfolder per shard, with whole rows and their
+    ``hilbert_index`` in Parquet files that follow the curve. Row counts of
+    shards differ by one at most. Null metadata sorts first.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
     strings = [d for d in dims if isinstance(docs.schema[d].dataType, StringType)]
     bounds = docs.agg(
         F.count("*"), *(f(d).alias(f"{n}_{d}") for d in strings for f, n in ((F.min, "low"), (F.max, "high")))
@@ -95,41 +99,73 @@ def shard_documents(
         *(F.percentile_approx(n, [k / steps for k in range(1, steps)]).alias(n) for n in numbers)
     ).first()
     cells = {n: _edges_below(c, edges[n] or []) for n, c in numbers.items()}
-    rows = docs.select(
-        F.col(id_col).alias("doc_id"),
-        (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        *(c.alias(n) for n, c in cells.items()),
-    )
+    rows = hilbert_index(docs.withColumns(cells), list(numbers), bits, "hilbert_index").drop(*numbers)
+    rows = rows.withColumn("_crc32", F.crc32(F.coalesce(F.col(text_col), F.lit(""))))
+    keys = ["hilbert_index", "_crc32", id_col]
     with Scratch(docs.sparkSession) as scratch:
-        # each partition is a stretch of the curve; the number that Spark gives
-        # a row holds the partition and the row's place in it
-        ordered = hilbert_index(rows, list(numbers), bits, "hilbert_index").drop(*numbers)
+        # the keys alone tell where each shard begins: each partition is a stretch
+        # of the curve, and the number that Spark gives a row holds the partition
+        # and the row's place in it
         place = F.monotonically_increasing_id()
         ordered = scratch.store(
-            ordered.repartitionByRange("hilbert_index", "text_crc32", "doc_id")
-            .sortWithinPartitions("hilbert_index", "text_crc32", "doc_id")
+            _along_curve(rows.select(*keys), keys)
             .withColumn("_place", place)
-            .select("*", F.shiftright("_place", 33).alias("_part"), F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row")),
+            .select(
+                *keys,
+                "_nth",
+                F.shiftright("_place", 33).alias("_part"),
+                F.col("_place").bitwiseAND(F.lit((1 << 33) - 1)).alias("_row"),
+            ),
             "curve",
         )
         # one row per partition
         sizes = ordered.groupBy("_part").agg(F.count("*").alias("n"))
         before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
         offsets = sizes.select("_part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-        total = F.lit(ordered.count())
-        at = F.col("_before") + F.col("_row")
-        return scratch.keep(
+        at, total = F.col("_before") + F.col("_row"), ordered.count()
+        # one row per shard
+        first = (
             ordered.join(F.broadcast(offsets), "_part")
-            .withColumn("_at", at)
-            .withColumn("shard", F.floor(F.col("_at") * shards / total).cast("int"))
-            .select(
-                "doc_id",
-                "size",
-                "text_crc32",
-                "shard",
-                (F.col("_at") - F.ceil(F.col("shard") * total / shards)).cast("long").alias("slot"),
-                "hilbert_index",
-            ),
-            "shards",
+            .select(*keys, "_nth", at.alias("_at"), F.floor(at * shards / F.lit(total)).alias("shard"))
+            .where((F.col("_at") == 0) | (F.col("shard") > F.floor((F.col("_at") - 1) * shards / F.lit(total))))
+            .collect()
         )
+    parts = [*keys, "_nth"]
+    kinds = {"_nth": "int"} | {k: rows.schema[k].dataType for k in keys}
+    own = F.struct(*parts)
+    shard = F.when(F.lit(False), 0)
+    for r in sorted(first, key=lambda r: -r["shard"]):
+        begins = F.struct(*(F.lit(r[k]).cast(kinds[k]).alias(k) for k in parts))
+        shard = shard.when(own >= begins, r["shard"])
+    (
+        _along_curve(rows, keys)
+        .withColumn("shard", shard.cast("int"))
+        .sortWithinPartitions("shard", *keys)
+        .drop("_nth", "_crc32")
+        .write.partitionBy("shard")
+        .parquet(path)
+    )
+
+
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """The rows of written shards: the columns of ``docs``, ``hilbert_index,
+    shard`` and ``slot`` (the row's place in its shard, from 0)."""
+    schema = StructType([*docs.schema.fields, StructField("hilbert_index", LongType()), StructField("shard", IntegerType())])
+    rows = docs.sparkSession.read.schema(schema).parquet(path)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # one row per file; the files of a shard are numbered along the curve
+    files = rows.groupBy("shard", "_file").agg(F.count("*").alias("n"))
+    number = F.regexp_extract("_file", r"part-(\d+)", 1).cast("long")
+    before = Window.partitionBy("shard").orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("shard", "_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    return rows.join(F.broadcast(offsets), ["shard", "_file"]).select(
+        *(F.col(f"`{c}`") for c in docs.columns), "hilbert_index", "shard", (F.col("_before") + F.col("_row")).alias("slot")
+    )
+
+
+def shard_documents(docs: DataFrame, shards: int, dims: list[str], **options: object) -> DataFrame:
+    """Write shards to the session's checkpoint folder and read them back; see
+    ``write_shards`` for the options and ``read_shards`` for the columns."""
+    path = scratch_path(docs.sparkSession, "shards")
+    write_shards(docs, path, shards, dims, **options)
+    return read_shards(docs, path)

@@ -22,7 +22,7 @@ from ridgeline.llm.line_dedup import drop_recurring_lines
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.packing import best_fit_plan, pack_documents, sequence_pieces
 from ridgeline.llm.quality import quality_scores
-from ridgeline.llm.sharding import hilbert_index, shard_documents
+from ridgeline.llm.sharding import hilbert_index, read_shards, shard_documents, write_shards
 from ridgeline.llm.token_files import pack_blocks, read_token_files, unpack_blocks, write_token_files
 from ridgeline.llm.toxicity import toxicity_scores
 
@@ -157,6 +157,19 @@ def test_hilbert_neighbours_and_equal_shards(spark, docs):
     assert shard_documents(docs.limit(0), 4, ["n"]).count() == 0
 
 
+def test_shard_files_hold_whole_rows_in_narrow_ranges(spark, tmp_out):
+    rows = [(i, f"text {i}", i % 4, i * 7 % 64) for i in range(64)] + [(64, "copy", 1, 1)] * 8
+    docs = spark.createDataFrame(rows, "doc_id long, text string, a int, b int")
+    write_shards(docs, tmp_out, 8, ["a", "b"])
+    got = read_shards(docs, tmp_out)
+    assert sorted(tuple(r)[:4] for r in got.collect()) == sorted(rows)
+    files = spark.read.parquet(tmp_out)
+    assert [r["count"] for r in files.groupBy("shard").count().collect()] == [9] * 8
+    assert files.where("a = 0 and b < 16").select("shard").distinct().count() <= 3
+    places = [(r.hilbert_index, zlib.crc32(r.text.encode()), r.doc_id) for r in got.orderBy("shard", "slot").collect()]
+    assert places == sorted(places)
+
+
 def test_recurring_lines(spark):
     """Made-up boilerplate with a number that varies; copies stay whole."""
     texts = [f"{prose(i, 12)}\nPage {i} of the harbor records office\n{prose(i + 50, 12)}" for i in range(6)]
