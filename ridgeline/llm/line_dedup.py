@@ -9,6 +9,8 @@ from ridgeline.llm.scratch import Scratch
 
 _FIELD = "<*>"
 _DIGITS = r"[^ ]*[0-9][^ ]*"
+#: Hashes that a text's sketch has at most.
+_SKETCH = 32
 
 
 def _lines(text: Column) -> Column:
@@ -20,6 +22,18 @@ def _tokens(line: Column) -> Column:
     return F.split(F.regexp_replace(F.trim(line), _DIGITS, _FIELD), " ")
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's phrases, which tell how much two texts share."""
+    phrases = F.array_distinct(F.split(text, r"[\p{P}\s]*[\p{P}\n]\s*"))
+    return F.slice(F.sort_array(F.transform(phrases, lambda x: F.xxhash64(x))), 1, _SKETCH)
+
+
+def _copies(a: Column, b: Column) -> Column:
+    """Whether two texts have half of their phrases in common, a third of all."""
+    least = F.slice(F.sort_array(F.array_union(a, b)), 1, _SKETCH)
+    return 3 * F.size(F.array_intersect(F.array_intersect(least, a), b)) >= F.size(least)
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 3,
@@ -28,63 +42,60 @@ def drop_recurring_lines(
     constant: float = 0.7,
     id_col: str = "doc_id",
     text_col: str = "text",
+    long_tokens: int = 50,
+    agree: float = 0.3,
 ) -> DataFrame:
-    """Remove boilerplate: lines whose template recurs across documents.
+    """Remove boilerplate: lines that recur across documents, or whose template does.
 
     A line descends a tree of fixed depth: first by its number of words, then
-    by its leading ``depth`` words. Among the lines of a leaf, a word stays in
-    the template where at least ``min_documents`` lines agree on it; other
-    places, and words with digits, are variable fields. A template recurs if
-    it is constant in a share of ``constant`` of its words and stands in
-    ``min_documents`` documents that aren't copies of each other: documents
-    that also share another line count as one, so copied documents stay whole
-    for document-level deduplication. The first document with a recurring
-    template keeps its line, the others lose theirs.
+    by its leading ``depth`` words. A word stays in the template where a share
+    of ``agree`` of the leaf's different lines have it; other places, and words
+    with digits, are variable fields. A template counts if it is constant in a
+    share of ``constant`` of its words; identical lines match without one.
+
+    A line recurs if it stands in ``min_documents`` (two at least) documents
+    that aren't copies of each other, or in two if it has ``long_tokens``
+    words. Documents with half of their phrases in common are copies and count
+    as one, so they stay whole for document-level deduplication, however many
+    there are. The first document with a recurring line keeps it, the others
+    lose theirs.
 
     Returns ``docs`` with the same rows and columns and shorter texts. Lines
     of under ``min_tokens`` words, and null or empty texts, stay as they are.
     A null id, or an id that several rows repeat, counts as one document.
     """
     plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
-    hashes = F.array_sort(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.xxhash64(x))))
     line = F.trim("line")
     n_words = F.length(line) - F.length(F.translate(line, " ", "")) + 1
     leading = F.regexp_replace(F.substring_index(line, " ", depth), _DIGITS, _FIELD)
     lines = (
-        plain.select("doc", _lines(F.col("text")).alias("lines"), F.slice(hashes, 1, 2).alias("least"))
-        .select("doc", "least", F.posexplode("lines").alias("at", "line"))
-        .select("doc", "least", "at", "line", F.xxhash64("line").alias("hash"), n_words.alias("n_words"))
+        plain.select("doc", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
+        .withColumn("n_words", n_words)
         .where(F.col("n_words") >= min_tokens)
-        .select(
-            "doc",
-            "at",
-            "line",
-            F.xxhash64("n_words", leading).alias("leaf"),
-            # another line of the same document, equal in most of its copies
-            F.when(F.col("hash") == F.get("least", F.lit(0)), F.get("least", F.lit(1)))
-            .otherwise(F.get("least", F.lit(0)))
-            .alias("origin"),
-        )
+        .select("doc", "at", "line", F.xxhash64("n_words", leading).alias("leaf"))
     )
     with Scratch(docs.sparkSession) as scratch:
         leaves = scratch.store(
-            lines.groupBy("leaf", "origin").agg(F.lit(1)).where("origin is not null")
-            .groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf"),
-            "leaves",
+            lines.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf"), "leaves"
         )
         shared = scratch.store(
             lines.join(leaves.hint("merge"), "leaf")
-            .select("doc", "at", "leaf", "origin", _tokens(F.col("line")).alias("words"))
+            .select("doc", "at", "leaf", F.xxhash64(line).alias("hash"), _tokens(F.col("line")).alias("words"))
             .withColumn("line_id", F.xxhash64("words")),
             "shared-lines",
         )
-        # equal lines take part once, with their number
-        distinct = shared.groupBy("leaf", "line_id").agg(F.first("words").alias("words"), F.count("*").alias("n"))
-        words = distinct.select("leaf", "line_id", "n", F.posexplode("words").alias("place", "word"))
-        common = words.groupBy("leaf", "place", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
+        # equal lines take part once
+        distinct = shared.groupBy("leaf", "line_id").agg(F.first("words").alias("words"))
+        sizes = distinct.groupBy("leaf").agg(F.count("*").alias("size"))
+        words = distinct.select("leaf", "line_id", F.posexplode("words").alias("place", "word"))
+        common = (
+            words.groupBy("leaf", "place", "word")
+            .agg(F.count("*").alias("n"))
+            .join(sizes, "leaf")
+            .where(F.col("n") >= F.greatest(agree * F.col("size"), F.least("size", F.lit(2))))
+        )
         templates = (
-            words.drop("n")
-            .join(common.drop("n"), ["leaf", "place", "word"], "left_semi")
+            words.join(common, ["leaf", "place", "word"], "left_semi")
             .where(F.col("word") != _FIELD)
             .groupBy("leaf", "line_id")
             .agg(
@@ -93,19 +104,37 @@ def drop_recurring_lines(
                 F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"),
             )
         )
-        found = shared.select(
-            "doc", "at", "leaf", "origin", "line_id", F.size("words").alias("n_words")
-        ).join(templates, ["leaf", "line_id"]).where(F.col("constants") >= constant * F.col("n_words"))
-        found = scratch.store(found.select("doc", "at", "leaf", "template", "origin"), "templated-lines")
-        recurring = (
-            found.groupBy("leaf", "template", "origin")
-            .agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
-            .groupBy("leaf", "template")
-            .agg(F.count("origin").alias("origins"), F.sum("n").alias("n"), F.min("first").alias("first"))
-            .where((F.col("origins") >= min_documents) & (2 * F.col("origins") >= F.col("n")))
+        template = F.when(F.col("constants") >= constant * F.col("n_words"), F.xxhash64("leaf", "template"))
+        found = scratch.store(
+            shared.select("doc", "at", "leaf", "line_id", "hash", F.size("words").alias("n_words"))
+            .join(templates, ["leaf", "line_id"], "left")
+            .select("doc", "at", "n_words", F.explode(F.array_compact(F.array("hash", template))).alias("key")),
+            "keyed-lines",
+        )
+        repeated = (
+            found.groupBy("key")
+            .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"))
+            .where(~F.col("first.doc").eqNullSafe(F.col("last.doc")))
+            .select("key", "first")
         )
+        repeated = scratch.store(repeated, "repeated")
+        members = found.join(repeated, "key", "left_semi").groupBy("key", "doc").agg(F.max("n_words").alias("n_words"))
+        sketches = plain.select(F.col("doc").alias("_doc"), _sketch(F.col("text")).alias("sketch")).dropDuplicates(["_doc"])
+        others = scratch.store(
+            members.join(sketches.hint("merge"), F.col("doc").eqNullSafe(F.col("_doc"))).drop("_doc"), "members"
+        )
+        # each step leaves the documents that are no copies of those taken so far
+        recurring = None
+        for n in range(2, max(2, min_documents) + 1):
+            taken = others.groupBy("key").agg(F.min_by("sketch", F.struct("doc")).alias("taken"))
+            others = scratch.store(
+                others.join(taken, "key").where(~_copies(F.col("sketch"), F.col("taken"))).drop("taken"), "others"
+            )
+            if n == 2:
+                recurring = others.where(F.col("n_words") >= long_tokens).select("key")
+        recurring = repeated.join(recurring.union(others.select("key")), "key", "left_semi")
         dropped = scratch.keep(
-            found.join(recurring.drop("n"), ["leaf", "template"])
+            found.join(recurring, "key")
             .where(~F.struct("doc", "at").eqNullSafe(F.col("first")))
             .groupBy("doc")
             .agg(F.collect_set("at").alias("dropped")),

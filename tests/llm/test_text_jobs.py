@@ -181,6 +181,39 @@ def test_recurring_lines(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def without_recurring(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [t for _, t in sorted(drop_recurring_lines(docs).collect())]
+
+
+def sentences(seed: int) -> str:
+    return " ".join(prose(100 * seed + i, 6) for i in range(8))
+
+
+def test_neither_a_second_shared_line_nor_copies_keep_a_recurring_line(spark):
+    """Made-up menus of two lines, and many copies of one of the documents."""
+    menu = "Home News Contact Imprint\nAll rights belong to their owners"
+    texts = [f"{sentences(i)}\n{menu}" for i in range(6)]
+    got = without_recurring(spark, texts + [texts[5]] * 20)
+    assert got == texts[:1] + [sentences(i) for i in range(1, 6)] + [sentences(5)] * 20
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    long, short = prose(7, 55), prose(8, 10)
+    texts = [f"{sentences(i)} {sentences(i + 50)}\n{long}\n{short}" for i in range(2)]
+    assert without_recurring(spark, texts) == [texts[0], texts[1].replace(f"{long}\n", "")]
+
+
+def test_common_values_of_fields_stay_variable(spark):
+    """Made-up lines with two fields, whose values are frequent but not their pairs."""
+    texts = [
+        f"{sentences(10 * i + j)}\nPosted in the section {WORDS[i]} by our editor {WORDS[j]} for all readers"
+        for i in range(8)
+        for j in range(8)
+    ]
+    assert without_recurring(spark, texts) == texts[:1] + [t.split("\n")[0] for t in texts[1:]]
+
+
 def test_embeddings_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(60, 16))
