@@ -8,6 +8,7 @@ folder that ``TOKENIZER_DIR`` names, unless another one is passed.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from ridgeline.llm.bpe import encode_documents
 from ridgeline.llm.embedding_dedup import near_duplicate_embeddings
 from ridgeline.llm.exact_dedup import exact_duplicates
+from ridgeline.llm.fill_in_middle import fill_in_middle, original_text
+from ridgeline.llm.license_scan import LICENSE_NAMES, scan_licenses
 from ridgeline.llm.line_dedup import drop_recurring_lines
 from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.packing import pack_documents, sequence_pieces
@@ -23,6 +26,7 @@ from ridgeline.llm.quality import quality_scores
 from ridgeline.llm.sharding import shard_documents
 from ridgeline.llm.token_files import read_token_files, write_token_files
 from ridgeline.llm.toxicity import toxicity_scores
+from ridgeline.llm.vector_codes import compress_vectors
 from ridgeline.session import scratch_path
 
 
@@ -119,3 +123,54 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embeddings with their links and group of near copies (cosine of 0.95)."""
     return near_duplicate_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def fill_in_middle_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged to fill in their middle, with digests of the
+    training text and of the text rebuilt from it."""
+    arranged = fill_in_middle(table(spark, data_dir, "documents"))
+    return arranged.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that documents name or whose notices they hold; ``base``
+    columns tell of the plain license names alone."""
+    scanned = scan_licenses(table(spark, data_dir, "documents"))
+    scanned = scanned.withColumn("base", F.filter("found", lambda x: x["notice"] < len(LICENSE_NAMES)))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(f"{places}.label"))), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.first_word").cast("long").alias("first_word"),
+        F.array_max("base.first_word").cast("long").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("found").alias("labels"),
+        "score",
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings as codes of four bytes, with what the codes lose, also by
+    label, and the digest of the codebooks."""
+    codes, codebooks = compress_vectors(table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel().tolist()).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id",
+        F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), "")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
