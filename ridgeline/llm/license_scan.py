@@ -138,10 +138,12 @@ def scan_licenses(
     texts = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("digest"), words_of(F.col(text_col)).alias("words")
     )
-    # the place after a text's last word stands for the document itself
+    # The place after a text's last word stands for the document itself, so no
+    # list is empty. The outer form keeps Spark from adding a filter on that,
+    # which would split every text again.
     ended = _with_runs(texts).withColumn("four", F.concat("four", F.array(F.lit(None).cast("long"))))
     rolled = ended.select(
-        "doc_id", "digest", "words", "two", F.size("words").alias("n_words"), F.posexplode("four").alias("at", "four_hash")
+        "doc_id", "digest", "words", "two", F.size("words").alias("n_words"), F.posexplode_outer("four").alias("at", "four_hash")
     ).withColumn("two_hash", F.get("two", F.col("at")))
     for name, run in (("two", 2), ("four", 4)):
         # as many rows as the notices have words
