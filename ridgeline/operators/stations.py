@@ -271,22 +271,32 @@ def daily_weather(valid: DataFrame) -> DataFrame:
     )
 
 
-def suspect_temperatures(raw: DataFrame, spread: float = 3.0) -> DataFrame:
-    """Readings further than ``spread`` interquartile ranges outside the
-    quartiles of their station, element and calendar month, with the bounds
-    ``low`` and ``high``.
+def temperature_bounds(raw: DataFrame, spread: float = 3.0) -> DataFrame:
+    """``station_id, element, month, low, high``: ``spread`` interquartile
+    ranges outside the quartiles of a station's readings of an element in a
+    calendar month.
 
     The exact quartiles come from counts per distinct value, merged across
     tasks, so a busy station's readings are never gathered."""
-    readings = raw.filter(is_reading()).select(
+    key = ["station_id", "element", "month"]
+    q1, q3 = F.col("q")[0], F.col("q")[1]
+    return _typed_readings(raw).groupBy(*key).agg(
+        F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    ).select(*key, (q1 - spread * (q3 - q1)).alias("low"), (q3 + spread * (q3 - q1)).alias("high"))
+
+
+def _typed_readings(raw: DataFrame) -> DataFrame:
+    return raw.filter(is_reading()).select(
         "station_id", parse_date("obs_date").alias("obs_date"), "element", parse_int32("value").alias("value"),
         "source_file", "received_at",
     ).withColumn("month", F.month("obs_date"))
-    key = ["station_id", "element", "month"]
-    q1, q3 = F.col("q")[0], F.col("q")[1]
-    bounds = readings.groupBy(*key).agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).select(
-        *key, (q1 - spread * (q3 - q1)).alias("low"), (q3 + spread * (q3 - q1)).alias("high"))
-    return readings.join(bounds, key).filter("value < low or value > high").select(
+
+
+def suspect_temperatures(raw: DataFrame, spread: float = 3.0) -> DataFrame:
+    """Readings outside their station's usual range for the month, with the
+    bounds ``low`` and ``high`` (see :func:`temperature_bounds`)."""
+    bounds = temperature_bounds(raw, spread)
+    return _typed_readings(raw).join(bounds, ["station_id", "element", "month"]).filter("value < low or value > high").select(
         "station_id", "obs_date", "element", "value", "source_file", "received_at", "low", "high")
 
 

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.functions.validation import parse_int32
-from ridgeline.operators import stations
+from ridgeline.operators import climate, history, stations
 from ridgeline.operators.ordering import sort_within_groups
 from ridgeline.plans.tables import load_table
-from ridgeline.session import build_session, scratch_path
+from ridgeline.session import build_session, checkpoint_dir, scratch_path
 from ridgeline.sources import observations as obs_io
 from ridgeline.sources import weather_text
 
@@ -117,6 +117,46 @@ def station_warming_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.warming_trends(stations.temperature_readings(_raw(spark, data_dir)))
 
 
+def _monthly_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    daily = stations.daily_weather(obs_io.parse_observations(raw))
+    return climate.monthly_temperatures(daily, stations.temperature_bounds(raw))
+
+
+def climate_anomaly_series(spark: SparkSession, data_dir: str, first_base_year: int = 1991,
+                           last_base_year: int = 2020) -> DataFrame:
+    """How far each month was warmer or colder than normal, over all
+    stations."""
+    checkpoint_dir(spark)
+    monthly = _monthly_temperatures(spark, data_dir).checkpoint(eager=True)
+    return climate.anomaly_series(monthly, first_base_year, last_base_year)
+
+
+def station_change_points(spark: SparkSession, data_dir: str, penalty: float = 2.0) -> DataFrame:
+    """Months in which a station's temperatures jump to another level."""
+    return climate.change_points(_monthly_temperatures(spark, data_dir), penalty)
+
+
+def station_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The longest run of rainless days at each station."""
+    return climate.longest_dry_spells(stations.daily_weather(obs_io.parse_observations(_raw(spark, data_dir))))
+
+
+def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known about each reading and from when until when, written as
+    a table below the checkpoint folder."""
+    path = scratch_path(spark, "observation-history")
+    write_observation_history(_raw(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
+def write_observation_history(raw: DataFrame, output_path: str, overwrite: bool = False) -> None:
+    """Write the versions of every reading of a feed as a Parquet table, from
+    which :func:`ridgeline.operators.history.known_at` takes any past state."""
+    versions = history.observation_history(obs_io.parse_observations(raw))
+    versions.write.mode("overwrite" if overwrite else "error").parquet(output_path)
+
+
 def write_daily_weather(raw: DataFrame, output_path: str, overwrite: bool = False) -> None:
     """Write the daily weather of a feed to ``daily/`` and its invalid rows,
     each with the reason, to ``quarantine/``."""
