@@ -14,8 +14,9 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators import graph, links, ranking
+from ridgeline.operators import graph, links, ranking, structure
 from ridgeline.operators.ordering import top_k
+from ridgeline.operators.related import related_pages
 from ridgeline.plans.tables import load_table
 from ridgeline.session import build_session, checkpoint_dir, path_exists
 from ridgeline.sources import adjacency as adj_io
@@ -122,6 +123,33 @@ def wiki_click_distance(spark: SparkSession, data_dir: str, start: str | None =
     return graph.click_distances(link_graph(spark, data_dir), start)
 
 
+def wiki_related_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles most alike to each article by the pages that link to
+    them, for a see-also list."""
+    return related_pages(link_graph(spark, data_dir))
+
+
+def wiki_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of articles that all reach each other by links; small ones show
+    where readers get stuck."""
+    return structure.strong_components(link_graph(spark, data_dir))
+
+
+def wiki_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core number of every article, high in the dense core of the wiki."""
+    return structure.core_numbers(link_graph(spark, data_dir))
+
+
+def wiki_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How tightly the neighbours of each article link to one another."""
+    return structure.clustering(link_graph(spark, data_dir))
+
+
+def wiki_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few clicks lead to each article from all others."""
+    return structure.closeness(link_graph(spark, data_dir))
+
+
 def repeated_page_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on two or more kept lines, with their count of distinct html."""
     checkpoint_dir(spark)
