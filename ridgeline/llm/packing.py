@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -17,6 +17,12 @@ from ridgeline.llm.scratch import Scratch
 
 #: What a sequence tells about each of its pieces.
 _PLACE = ["doc_id", "start", "length", "doc_tokens", "offset"]
+#: Token ids that a task packs at a time.
+_HELD = 4 << 20
+#: How full a sequence must be to be written by the task that packed it.
+_FULL = 0.995
+#: Sequences of a batch.
+_ROWS = 256
 
 
 class _OpenWindows:
@@ -93,47 +99,74 @@ def best_fit_plan(counts: dict[int, int], window: int) -> list[tuple[int, int, i
     return plan
 
 
-def _narrow(ids: bytes) -> bytes:
-    """The same ids in 16 bits each, if all of them fit, which halves what is
-    stored and shuffled on the way into the sequences."""
-    wide = np.frombuffer(ids, "<u4")
-    return wide.astype("<u2").tobytes() if wide.max() < 1 << 16 else ids
-
-
-def _wide(ids: bytes, length: int) -> bytes:
-    return np.frombuffer(ids, "<u2").astype("<u4").tobytes() if len(ids) == 2 * length else ids
+class _Piece(NamedTuple):
+    """Part of a document, small enough for a sequence."""
+
+    doc_id: int
+    start: int
+    length: int
+    doc_tokens: int
+    ids: bytes
+
+
+def packed_windows(pieces: list[_Piece], window: int) -> list[list[_Piece]]:
+    """The pieces of each sequence of a best-fit decreasing packing, in order."""
+    by_length: dict[int, list[_Piece]] = defaultdict(list)
+    for piece in pieces:
+        by_length[piece.length].append(piece)
+    windows: dict[int, list[tuple[int, _Piece]]] = defaultdict(list)
+    for length, first, last, sequence, each, offset in best_fit_plan({k: len(v) for k, v in by_length.items()}, window):
+        for k, piece in enumerate(by_length[length][first:last]):
+            windows[sequence + k // each].append((offset + k % each * length, piece))
+    return [[piece for _, piece in sorted(w, key=lambda x: x[0])] for w in windows.values()]
+
+
+def _settled(pieces: list[_Piece], window: int) -> tuple[list[list[_Piece]], list[_Piece]]:
+    """Sequences that are nearly full, and the pieces of the others."""
+    full, rest = [], []
+    for own in packed_windows(pieces, window):
+        if sum(p.length for p in own) >= _FULL * window:
+            full.append(own)
+        else:
+            rest += own
+    return full, rest
+
+
+def _rows(
+    numbers: list[int | None], sequences: list[list[_Piece]], task: int | None = None, places: list[int] | None = None
+) -> pa.RecordBatch:
+    """Sequences as rows. With ``task``, rows also say which task wrote them
+    and, for single pieces, the place among those of their length."""
+    pieces = [p for own in sequences for p in own]
+    bounds = [0, *accumulate(map(len, sequences))]
+    offsets = [n for own in sequences for n in accumulate((p.length for p in own[:-1]), initial=0)]
+    columns = [*([getattr(p, c) for p in pieces] for c in _PLACE[:-1]), offsets]
+    listed = pa.ListArray.from_arrays(
+        pa.array(bounds, pa.int32()), pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=_PLACE)
+    )
+    out = {
+        "sequence_id": pa.array(numbers, pa.int64()),
+        "ids": pa.array([b"".join(p.ids for p in own) for own in sequences], pa.binary()),
+        "pieces": listed,
+    }
+    if task is not None:
+        out["task"] = pa.array([task] * len(sequences), pa.int64())
+        out["number"] = pa.array(places or [None] * len(sequences), pa.int64())
+    return pa.RecordBatch.from_pydict(out)
 
 
 def _sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join pieces, sorted by sequence and offset, to one row per sequence."""
-    held: pa.RecordBatch | None = None  # the last sequence may go on in the next batch
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        batch = pa.concat_batches([held, batch]) if held else batch
-        numbers = batch.column("sequence_id").to_numpy()
-        last = int(np.searchsorted(numbers, numbers[-1]))
-        held = batch.slice(last)
-        if last:
-            yield _joined(batch.slice(0, last))
+    pieces = (r for batch in batches for r in batch.to_pylist())
+    numbers, held = [], []
+    for number, own in groupby(pieces, key=lambda r: r["sequence_id"]):
+        numbers.append(number)
+        held.append([_Piece(*(r[c] for c in _Piece._fields)) for r in own])
+        if len(held) == _ROWS:
+            yield _rows(numbers, held)
+            numbers, held = [], []
     if held:
-        yield _joined(held)
-
-
-def _joined(pieces: pa.RecordBatch) -> pa.RecordBatch:
-    numbers, first = np.unique(pieces.column("sequence_id").to_numpy(), return_index=True)
-    bounds = [*first.tolist(), pieces.num_rows]
-    lengths = pieces.column("length").to_pylist()
-    ids = [_wide(x, n) for x, n in zip(pieces.column("ids").to_pylist(), lengths, strict=True)]
-    places = pa.StructArray.from_arrays([pieces.column(c) for c in _PLACE], names=_PLACE)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(numbers),
-            pa.array([b"".join(ids[a:b]) for a, b in pairwise(bounds)], pa.binary()),
-            pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), places),
-        ],
-        names=["sequence_id", "ids", "pieces"],
-    )
+        yield _rows(numbers, held)
 
 
 def pack_documents(
@@ -148,74 +181,92 @@ def pack_documents(
 
     Each text is tokenized whole and closed with ``end_id``. Documents longer
     than a window are first cut into full windows; the rest goes to the open
-    window with the least room that still holds it, longest pieces first. Only
-    the number of pieces per length reaches the driver.
+    window with the least room that still holds it, longest pieces first. Each
+    task packs what it reads and writes the sequences that are nearly full.
+    Only what lies in the others is moved and packed over all tasks, in the
+    same way, of which the driver sees the number of pieces per length.
 
     Returns one row per sequence: ``sequence_id, ids`` (little-endian unsigned
     32-bit integers) and ``pieces``, which lists what the sequence holds from
     its beginning on, without gaps: ``doc_id, start`` (ids of the document
     before the piece), ``length, doc_tokens`` and ``offset`` (the piece's place
     in the sequence). Null and empty texts are a piece that holds only the end
-    id. Rows that repeat an id are documents of their own. Other columns of
-    ``docs`` are ignored.
+    id. Rows that repeat an id are documents of their own. An empty table gives
+    no sequences. Other columns of ``docs`` are ignored.
     """
-    encoder = encoder_source(docs.sparkSession, vocabulary_path)
+    spark = docs.sparkSession
+    encoder = encoder_source(spark, vocabulary_path)
     end = end_id.to_bytes(4, "little")
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        seen: dict[int, int] = defaultdict(int)
+        number = (task + 1) << 32  # smaller ones are for what all tasks leave
+        left: dict[int, int] = defaultdict(int)
+        held: list[_Piece] = []
+        size = 0
+
+        def write(last: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal held, size, number
+            full, held = _settled(held, window)
+            for k in range(0, len(full), _ROWS):
+                some = full[k : k + _ROWS]
+                yield _rows(list(range(number, number + len(some))), some, task)
+                number += len(some)
+            size = sum(p.length for p in held)
+            if last or size > _HELD // 2:  # pieces that don't fill windows here
+                for k in range(0, len(held), _ROWS):
+                    some = held[k : k + _ROWS]
+                    places = []
+                    for piece in some:
+                        places.append(left[piece.length])
+                        left[piece.length] += 1
+                    yield _rows([None] * len(some), [[piece] for piece in some], task, places)
+                held, size = [], 0
+
         for doc_ids, encoded in encoded_batches(encoder(), batches):
-            rows = []
             for doc_id, ids in zip(doc_ids.to_pylist(), encoded, strict=True):
                 ids += end
                 for at in range(0, len(ids), 4 * window):
                     piece = ids[at : at + 4 * window]
-                    length = len(piece) // 4
-                    rows.append((doc_id, at // 4, length, len(ids) // 4, task, seen[length], _narrow(piece)))
-                    seen[length] += 1
-            columns = zip(*rows, strict=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)], names=list(types)
-            )
+                    held.append(_Piece(doc_id, at // 4, len(piece) // 4, len(ids) // 4, piece))
+                size += len(ids) // 4
+            if size >= _HELD:
+                yield from write(last=False)
+        yield from write(last=True)
 
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    types = {c: pa.int64() for c in ("doc_id", "start", "length", "doc_tokens", "task", "number")} | {"ids": pa.binary()}
-    schema = ", ".join(f"{c} {'binary' if c == 'ids' else 'long'}" for c in types)
-    with Scratch(docs.sparkSession) as scratch:
-        pieces = scratch.store(plain.mapInArrow(cut, schema), "pieces", compression="zstd")
-        per_task = pieces.groupBy("length", "task").agg(F.count("*").alias("n"))
+    place = "array<struct<" + ", ".join(f"{c}: long" for c in _PLACE) + ">>"
+    sequence = f"sequence_id long, ids binary, pieces {place}"
+    with Scratch(spark) as scratch:
+        written = scratch.keep(plain.mapInArrow(pack, f"{sequence}, task long, number long"), "packed", compression="zstd")
+        rest = written.where("sequence_id is null").select("task", "number", "ids", F.col("pieces")[0].alias("piece"))
+        rest = rest.select("piece.doc_id", "piece.start", "piece.length", "piece.doc_tokens", "task", "number", "ids")
+        per_task = rest.groupBy("length", "task").agg(F.count("*").alias("n"))
         before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
         numbered = per_task.select("length", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
         counts = {r["length"]: r["n"] for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-        plan = docs.sparkSession.createDataFrame(
+        plan = spark.createDataFrame(
             best_fit_plan(counts, window),
             "length long, first long, last long, sequence long, each long, base long",
         )
         at = F.col("number") + F.col("before")
         inside = at - F.col("first")
         placed = (
-            pieces.join(numbered, ["length", "task"])
+            rest.join(numbered, ["length", "task"])
             .join(F.broadcast(plan), "length")
             .where((at >= F.col("first")) & (at < F.col("last")))
             .select(
                 (F.col("sequence") + F.floor(inside / F.col("each"))).alias("sequence_id"),
-                "doc_id",
-                "start",
-                "length",
-                "doc_tokens",
                 (F.col("base") + inside % F.col("each") * F.col("length")).alias("offset"),
-                "ids",
+                *_Piece._fields,
             )
         )
-        place = ", ".join(f"{c}: long" for c in _PLACE)
-        return scratch.keep(
-            placed.repartition("sequence_id")
-            .sortWithinPartitions("sequence_id", "offset")
-            .mapInArrow(_sequences, f"sequence_id long, ids binary, pieces array<struct<{place}>>"),
-            "packed",
+        joined = scratch.keep(
+            placed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(_sequences, sequence),
+            "packed-rest",
             compression="zstd",
         )
+    return written.where("sequence_id is not null").select(joined.columns).unionByName(joined)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
