@@ -10,22 +10,36 @@ from ridgeline.llm.scratch import Scratch
 _FIELD = "<*>"
 _DIGITS = r"[^ ]*[0-9][^ ]*"
 #: Hashes that a text's sketch has at most.
-_SKETCH = 32
+_SKETCH = 24
+#: Words of a line from which on some may be variable fields.
+_TEMPLATE_WORDS = 6
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def _tokens(line: Column) -> Column:
-    """Words of a line, with every word that holds a digit as a variable field."""
-    return F.split(F.regexp_replace(F.trim(line), _DIGITS, _FIELD), " ")
+def _leaves(words: str) -> Column:
+    """The leaves that a line descends to in the tree of templates.
+
+    The first level is the number of words. The next ones take the words at
+    the line's beginning, in its middle and at its end, of which one place may
+    be a variable field, whatever stands there.
+    """
+    n = F.size(words)
+    width = F.least(F.lit(3), F.floor(n / 4)).cast("int")
+    begins = F.slice(words, F.lit(1), width)
+    middle = F.slice(words, (F.floor((n - width) / 2) + 1).cast("int"), width)
+    ends = F.slice(words, n - width + 1, width)
+    paths = [(begins, middle), (begins, ends), (middle, ends)]
+    leaves = F.array(*(F.xxhash64(n, F.lit(i), *places) for i, places in enumerate(paths)))
+    return F.when(n >= _TEMPLATE_WORDS, leaves).otherwise(F.array().cast("array<bigint>"))
 
 
 def _sketch(text: Column) -> Column:
     """The smallest hashes of a text's phrases, which tell how much two texts share."""
     phrases = F.array_distinct(F.split(text, r"[\p{P}\s]*[\p{P}\n]\s*"))
-    return F.slice(F.sort_array(F.transform(phrases, lambda x: F.xxhash64(x))), 1, _SKETCH)
+    return F.slice(F.sort_array(F.transform(phrases, lambda x: F.hash(x))), 1, _SKETCH)
 
 
 def _copies(a: Column, b: Column) -> Column:
@@ -34,116 +48,126 @@ def _copies(a: Column, b: Column) -> Column:
     return 3 * F.size(F.array_intersect(F.array_intersect(least, a), b)) >= F.size(least)
 
 
+def _templates(shared: DataFrame, constant: float, agree: float) -> DataFrame:
+    """``place, key`` for the lines of leaves that keep enough constant words."""
+    distinct = shared.select("leaf", "words").distinct()
+    sizes = distinct.groupBy("leaf").agg(F.count("*").alias("size"))
+    common = (
+        distinct.select("leaf", F.posexplode_outer("words").alias("at", "word"))
+        .groupBy("leaf", "at", "word")
+        .agg(F.count("*").alias("n"))
+        .join(sizes, "leaf")
+        .where(F.col("n") >= F.greatest(agree * F.col("size"), F.least("size", F.lit(2))))
+        # a few words for each place of a line
+        .groupBy("leaf")
+        .agg(F.collect_set(F.struct("at", "word")).alias("common"))
+    )
+    field = F.hash(F.lit(_FIELD))
+    placed = F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("word")))
+    kept = F.filter(F.array_intersect(placed, F.col("common")), lambda x: x["word"] != field)
+    return (
+        shared.join(common, "leaf")
+        .withColumn("kept", kept)
+        .where(F.size("kept") >= constant * F.size("words"))
+        .select("place", F.size("words").alias("n_words"), F.xxhash64("leaf", "kept").alias("key"))
+    )
+
+
 def drop_recurring_lines(
     docs: DataFrame,
     min_documents: int = 3,
-    min_tokens: int = 4,
-    depth: int = 3,
+    min_bytes: int = 12,
     constant: float = 0.7,
     id_col: str = "doc_id",
     text_col: str = "text",
-    long_tokens: int = 50,
+    long_words: int = 50,
     agree: float = 0.3,
 ) -> DataFrame:
     """Remove boilerplate: lines that recur across documents, or whose template does.
 
-    A line descends a tree of fixed depth: first by its number of words, then
-    by its leading ``depth`` words. A word stays in the template where a share
-    of ``agree`` of the leaf's different lines have it; other places, and words
-    with digits, are variable fields. A template counts if it is constant in a
-    share of ``constant`` of its words; identical lines match without one.
+    A line descends a tree of fixed depth: by its number of words, then by the
+    words at its beginning, middle and end, one of which may vary. A word
+    stays in the template where a share of ``agree`` of the leaf's different
+    lines have it; other places, and words with digits, are variable fields. A
+    template counts if it is constant in a share of ``constant`` of its words;
+    identical lines match without one, however short their words are.
 
     A line recurs if it stands in ``min_documents`` (two at least) documents
-    that aren't copies of each other, or in two if it has ``long_tokens``
+    that aren't copies of each other, or in two if it has ``long_words``
     words. Documents with half of their phrases in common are copies and count
     as one, so they stay whole for document-level deduplication, however many
     there are. The first document with a recurring line keeps it, the others
     lose theirs.
 
     Returns ``docs`` with the same rows and columns and shorter texts. Lines
-    of under ``min_tokens`` words, and null or empty texts, stay as they are.
-    A null id, or an id that several rows repeat, counts as one document.
+    of under ``min_bytes`` bytes (a Chinese character has three), and null or
+    empty texts, stay as they are; an empty table stays empty. A null id, or
+    an id that several rows repeat, counts as one document. Columns of any
+    name may be in ``docs``.
     """
-    plain = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).where("text is not null")
+    plain = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.col(text_col).alias("text"))
     line = F.trim("line")
-    n_words = F.length(line) - F.length(F.translate(line, " ", "")) + 1
-    leading = F.regexp_replace(F.substring_index(line, " ", depth), _DIGITS, _FIELD)
-    lines = (
-        plain.select("doc", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-        .withColumn("n_words", n_words)
-        .where(F.col("n_words") >= min_tokens)
-        .select("doc", "at", "line", F.xxhash64("n_words", leading).alias("leaf"))
-    )
     with Scratch(docs.sparkSession) as scratch:
-        leaves = scratch.store(
-            lines.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf"), "leaves"
-        )
-        shared = scratch.store(
-            lines.join(leaves.hint("merge"), "leaf")
-            .select("doc", "at", "leaf", F.xxhash64(line).alias("hash"), _tokens(F.col("line")).alias("words"))
-            .withColumn("line_id", F.xxhash64("words")),
-            "shared-lines",
-        )
-        # equal lines take part once
-        distinct = shared.groupBy("leaf", "line_id").agg(F.first("words").alias("words"))
-        sizes = distinct.groupBy("leaf").agg(F.count("*").alias("size"))
-        words = distinct.select("leaf", "line_id", F.posexplode("words").alias("place", "word"))
-        common = (
-            words.groupBy("leaf", "place", "word")
-            .agg(F.count("*").alias("n"))
-            .join(sizes, "leaf")
-            .where(F.col("n") >= F.greatest(agree * F.col("size"), F.least("size", F.lit(2))))
+        # The outer form keeps Spark from adding a filter that splits the texts
+        # again. Words travel as hashes, and every text is read once here.
+        lines = scratch.store(
+            plain.select("doc", F.posexplode_outer(_lines(F.col("text"))).alias("at", "line"))
+            .where(F.octet_length(line) >= min_bytes)
+            .select(
+                F.struct("doc", "at").alias("place"),
+                F.xxhash64(line).alias("hash"),
+                F.transform(F.split(F.regexp_replace(line, _DIGITS, _FIELD), " "), lambda w: F.hash(w)).alias("words"),
+            ),
+            "lines",
         )
-        templates = (
-            words.join(common, ["leaf", "place", "word"], "left_semi")
-            .where(F.col("word") != _FIELD)
-            .groupBy("leaf", "line_id")
-            .agg(
-                F.count("*").alias("constants"),
-                # an order-free digest of the constant words and their places
-                F.sum(F.xxhash64("place", "word").cast("decimal(38,0)")).alias("template"),
-            )
+        by_leaf = lines.select("place", "hash", F.explode_outer(_leaves("words")).alias("leaf")).where("leaf is not null")
+        # leaves that hold different lines
+        leaves = scratch.store(
+            by_leaf.groupBy("leaf").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("leaf"),
+            "leaves",
         )
-        template = F.when(F.col("constants") >= constant * F.col("n_words"), F.xxhash64("leaf", "template"))
+        inside = scratch.store(by_leaf.join(leaves, "leaf").select("leaf", "place"), "places-in-leaves")
+        shared = scratch.store(lines.select("place", "words").join(inside, "place"), "shared-lines")
         found = scratch.store(
-            shared.select("doc", "at", "leaf", "line_id", "hash", F.size("words").alias("n_words"))
-            .join(templates, ["leaf", "line_id"], "left")
-            .select("doc", "at", "n_words", F.explode(F.array_compact(F.array("hash", template))).alias("key")),
+            lines.select("place", F.size("words").alias("n_words"), F.col("hash").alias("key")).unionByName(
+                _templates(shared, constant, agree)
+            ),
             "keyed-lines",
         )
-        repeated = (
+        repeated = scratch.store(
             found.groupBy("key")
-            .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"))
-            .where(~F.col("first.doc").eqNullSafe(F.col("last.doc")))
-            .select("key", "first")
+            .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+            .where("first.doc <> last.doc")
+            .select("key", "first"),
+            "repeated",
         )
-        repeated = scratch.store(repeated, "repeated")
-        members = found.join(repeated, "key", "left_semi").groupBy("key", "doc").agg(F.max("n_words").alias("n_words"))
-        sketches = plain.select(F.col("doc").alias("_doc"), _sketch(F.col("text")).alias("sketch")).dropDuplicates(["_doc"])
+        members = found.join(repeated, "key").groupBy("key", "place.doc").agg(F.max("n_words").alias("n_words"))
+        sketches = plain.where("text is not null").select("doc", _sketch(F.col("text")).alias("sketch"))
         others = scratch.store(
-            members.join(sketches.hint("merge"), F.col("doc").eqNullSafe(F.col("_doc"))).drop("_doc"), "members"
+            members.join(sketches.groupBy("doc").agg(F.min("sketch").alias("sketch")), "doc"), "members"
         )
         # each step leaves the documents that are no copies of those taken so far
         recurring = None
         for n in range(2, max(2, min_documents) + 1):
-            taken = others.groupBy("key").agg(F.min_by("sketch", F.struct("doc")).alias("taken"))
+            taken = others.groupBy("key").agg(F.min_by("sketch", "doc").alias("taken"))
             others = scratch.store(
                 others.join(taken, "key").where(~_copies(F.col("sketch"), F.col("taken"))).drop("taken"), "others"
             )
             if n == 2:
-                recurring = others.where(F.col("n_words") >= long_tokens).select("key")
+                recurring = others.where(F.col("n_words") >= long_words).select("key")
         recurring = repeated.join(recurring.union(others.select("key")), "key", "left_semi")
         dropped = scratch.keep(
             found.join(recurring, "key")
-            .where(~F.struct("doc", "at").eqNullSafe(F.col("first")))
-            .groupBy("doc")
-            .agg(F.collect_set("at").alias("dropped")),
+            .where("place <> first")
+            .groupBy("place.doc")
+            .agg(F.collect_set("place.at").alias("at")),
             "dropped-lines",
         )
-    kept = F.filter(_lines(F.col("_text")), lambda x, i: ~F.array_contains("_dropped", i))
-    return (
-        docs.withColumnRenamed(text_col, "_text")
-        .join(dropped.select(F.col("doc").alias("_doc"), F.col("dropped").alias("_dropped")).hint("merge"), F.col(id_col).eqNullSafe(F.col("_doc")), "left")
-        .withColumn(text_col, F.when(F.col("_dropped").isNull(), F.col("_text")).otherwise(F.array_join(kept, "\n")))
-        .select(*(F.col(f"`{c}`") for c in docs.columns))
+    # names that no column of the documents can have, since they hold it all
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    text = F.col(f"row.`{text_col}`")
+    kept = F.filter(_lines(text), lambda x, i: ~F.array_contains("at", i))
+    shorter = F.when(F.col("at").isNull(), text).otherwise(F.array_join(kept, "\n"))
+    return rows.join(dropped, F.struct(F.col(f"row.`{id_col}`").alias("id")) == F.col("doc"), "left").select(
+        *((shorter if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns)
     )

@@ -242,3 +242,32 @@ def test_classifiers_take_odd_rows(docs):
     scores = {r.doc_id: r for r in quality_scores(docs).collect()}
     assert scores[4].score == 0 and not scores[5].kept
     assert quality_scores(docs.limit(0)).count() == 0
+
+
+def test_common_boilerplate_goes(spark):
+    """Made-up documents with short lines, lines without blanks and names at
+    the beginning of a line."""
+    names = [prose(1000 + i, 2).rstrip(".") for i in range(12)]
+    lines = ["Share this article", "版权所有保留一切权利", "Written by {} for the harbor weekly paper today"]
+    texts = ["\n".join([sentences(i), *lines]).format(name) for i, name in enumerate(names)]
+    assert without_recurring(spark, texts) == texts[:1] + [sentences(i) for i in range(1, 12)]
+
+
+def test_lines_of_clashing_columns_and_null_ids(spark):
+    rows = [(i if i else None, f"{sentences(i)}\nShare this article", "x", 1, [2]) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc string, at int, place array<int>")
+    got = drop_recurring_lines(docs).collect()
+    assert len(got) == 5 and sum("Share" in r.text for r in got) == 1 and {tuple(r)[2:4] for r in got} == {("x", 1)}
+
+
+def test_recurring_lines_equal_a_direct_count(spark):
+    """Made-up unrelated documents with lines shared by one to six of them."""
+    rng = random.Random(8)
+    shared = [prose(500 + i, 8) for i in range(12)]
+    holders = [sorted(rng.sample(range(25), 1 + i % 6)) for i in range(12)]
+    texts = ["\n".join([sentences(i), *(s for s, h in zip(shared, holders, strict=True) if i in h)]) for i in range(25)]
+    want = []
+    for i, text in enumerate(texts):
+        gone = {s for s, h in zip(shared, holders, strict=True) if len(h) >= 3 and i in h[1:]}
+        want.append("\n".join(x for x in text.split("\n") if x not in gone))
+    assert without_recurring(spark, texts) == want
