@@ -55,28 +55,31 @@ def _words(line: Column) -> Column:
 
 
 def _templates(shared: DataFrame, constant: float, agree: float) -> DataFrame:
-    """``hash, key`` for the lines of leaves that keep enough constant words."""
-    # a word and its place as one number
-    field = F.hash(F.lit(_FIELD))
-    placed = shared.select(
-        "leaf", "hash", F.transform("words", lambda w, i: F.shiftleft(i.cast("long"), 32) + w).alias("words"),
-        F.transform("words", lambda w, i: F.when(w != field, F.shiftleft(i.cast("long"), 32) + w)).alias("fixed"),
-    )
-    sizes = placed.groupBy("leaf").agg(F.count("*").alias("size"))
+    """``place, n_words, key`` for the lines of leaves that keep enough constant words."""
+    distinct = shared.select("leaf", "words").distinct()
+    sizes = distinct.groupBy("leaf").agg(F.count("*").alias("size"))
+
+    def placed(words: Column) -> Column:
+        """Each word and its place as one number; null for a field."""
+        return F.transform(words, lambda w, i: F.when(w != F.hash(F.lit(_FIELD)), F.shiftleft(i.cast("long"), 32) + w))
+
     common = (
-        placed.select("leaf", F.explode_outer("fixed").alias("word"))
+        distinct.select("leaf", F.explode_outer(placed(F.col("words"))).alias("word"))
         .groupBy("leaf", "word")
         .agg(F.count("*").alias("n"))
         .join(sizes, "leaf")
         .where(F.col("n") >= F.greatest(agree * F.col("size"), F.least("size", F.lit(2))))
-        # a few words for each place of a line; fields are null and left out
+        # a few words for each place of a line; a set leaves out nulls
         .groupBy("leaf")
         .agg(F.collect_set("word").alias("common"))
     )
+    kept = F.array_intersect(placed(F.col("words")), F.col("common"))
+    enough = F.size("kept") >= constant * F.col("n_words")
+    # a null key instead of a filter, which would compute the words twice
     return (
-        placed.join(common, "leaf")
-        .select("hash", "leaf", F.size("words").alias("n_words"), F.array_intersect("words", "common").alias("kept"))
-        .select("hash", F.when(F.size("kept") >= constant * F.col("n_words"), F.xxhash64("leaf", "kept")).alias("key"))
+        shared.join(common, "leaf")
+        .select("place", "leaf", F.size("words").alias("n_words"), kept.alias("kept"))
+        .select("place", "n_words", F.when(enough, F.xxhash64("leaf", "kept")).alias("key"))
     )
 
 
@@ -119,36 +122,40 @@ def drop_recurring_lines(
         # again. Words travel as hashes, and every text is read once here.
         lines = scratch.store(
             plain.select("doc", F.posexplode_outer(_lines(F.col("text"))).alias("at", "line"))
-            .select(F.struct("doc", "at").alias("place"), F.trim("line").alias("line"))
-            .where(F.octet_length("line") >= min_bytes)
-            .select("place", F.xxhash64("line").alias("hash"), _words(F.col("line")).alias("words")),
+            .where(F.octet_length(line) >= min_bytes)
+            .select(
+                F.struct("doc", "at").alias("place"),
+                F.xxhash64(line).alias("hash"),
+                _words(line).alias("words"),
+            ),
             "lines",
         )
-        # copied lines take part once
-        distinct = scratch.store(lines.groupBy("hash").agg(F.first("words").alias("words")), "distinct-lines")
-        by_leaf = distinct.select("hash", F.explode_outer(_leaves("words")).alias("leaf")).where("leaf is not null")
-        leaves = by_leaf.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1").select("leaf")
-        inside = by_leaf.join(leaves.hint("merge"), "leaf")
-        shared = scratch.store(distinct.join(inside.hint("merge"), "hash"), "lines-in-leaves")
-        templates = scratch.store(_templates(shared, constant, agree).where("key is not null"), "templates")
-        places = lines.select("place", F.size("words").alias("n_words"), "hash")
+        by_leaf = lines.select("place", "hash", F.explode_outer(_leaves("words")).alias("leaf")).where("leaf is not null")
+        # leaves that hold different lines
+        leaves = scratch.store(
+            by_leaf.groupBy("leaf").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("leaf"),
+            "leaves",
+        )
+        inside = scratch.store(by_leaf.join(leaves, "leaf").select("leaf", "place"), "places-in-leaves")
+        shared = scratch.store(lines.select("place", "words").join(inside, "place"), "shared-lines")
         found = scratch.store(
-            places.withColumnRenamed("hash", "key").unionByName(
-                places.join(templates.hint("merge"), "hash").select("place", "n_words", "key")
+            lines.select("place", F.size("words").alias("n_words"), F.col("hash").alias("key")).unionByName(
+                _templates(shared, constant, agree)
             ),
             "keyed-lines",
         )
         repeated = scratch.store(
-            found.groupBy("key")
+            found.where("key is not null")
+            .groupBy("key")
             .agg(F.min("place").alias("first"), F.max("place").alias("last"))
             .where("first.doc <> last.doc")
             .select("key", "first"),
             "repeated",
         )
-        members = found.join(repeated.hint("merge"), "key").groupBy("key", "place.doc").agg(F.max("n_words").alias("n_words"))
+        members = found.join(repeated, "key").groupBy("key", "place.doc").agg(F.max("n_words").alias("n_words"))
         sketches = plain.where("text is not null").select("doc", _sketch(F.col("text")).alias("sketch"))
         others = scratch.store(
-            members.join(sketches.groupBy("doc").agg(F.min("sketch").alias("sketch")).hint("merge"), "doc"), "members"
+            members.join(sketches.groupBy("doc").agg(F.min("sketch").alias("sketch")), "doc"), "members"
         )
         # each step leaves the documents that are no copies of those taken so far
         recurring = None
@@ -172,6 +179,6 @@ def drop_recurring_lines(
     text = F.col(f"row.`{text_col}`")
     kept = F.filter(_lines(text), lambda x, i: ~F.array_contains("at", i))
     shorter = F.when(F.col("at").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return rows.join(dropped.hint("merge"), F.struct(F.col(f"row.`{id_col}`").alias("id")) == F.col("doc"), "left").select(
+    return rows.join(dropped, F.struct(F.col(f"row.`{id_col}`").alias("id")) == F.col("doc"), "left").select(
         *((shorter if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns)
     )
