@@ -67,7 +67,7 @@ def _templates(shared: DataFrame, constant: float, agree: float) -> DataFrame:
         distinct.select("leaf", F.explode_outer(placed(F.col("words"))).alias("word"))
         .groupBy("leaf", "word")
         .agg(F.count("*").alias("n"))
-        .join(sizes, "leaf")
+        .join(sizes.hint("merge"), "leaf")
         .where(F.col("n") >= F.greatest(agree * F.col("size"), F.least("size", F.lit(2))))
         # a few words for each place of a line; a set leaves out nulls
         .groupBy("leaf")
@@ -77,7 +77,7 @@ def _templates(shared: DataFrame, constant: float, agree: float) -> DataFrame:
     enough = F.size("kept") >= constant * F.col("n_words")
     # a null key instead of a filter, which would compute the words twice
     return (
-        shared.join(common, "leaf")
+        shared.join(common.hint("merge"), "leaf")
         .select("place", "leaf", F.size("words").alias("n_words"), kept.alias("kept"))
         .select("place", "n_words", F.when(enough, F.xxhash64("leaf", "kept")).alias("key"))
     )
@@ -117,6 +117,8 @@ def drop_recurring_lines(
     """
     plain = docs.select(F.struct(F.col(id_col).alias("id")).alias("doc"), F.col(text_col).alias("text"))
     line = F.trim("line")
+    # every joined table grows with the documents, so all joins are merge joins
+    # and the plan is the same at every size
     with Scratch(docs.sparkSession) as scratch:
         # The outer form keeps Spark from adding a filter that splits the texts
         # again. Words travel as hashes, and every text is read once here.
@@ -136,8 +138,8 @@ def drop_recurring_lines(
             by_leaf.groupBy("leaf").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high").select("leaf"),
             "leaves",
         )
-        inside = scratch.store(by_leaf.join(leaves, "leaf").select("leaf", "place"), "places-in-leaves")
-        shared = scratch.store(lines.select("place", "words").join(inside, "place"), "shared-lines")
+        inside = scratch.store(by_leaf.join(leaves.hint("merge"), "leaf").select("leaf", "place"), "places-in-leaves")
+        shared = scratch.store(lines.select("place", "words").join(inside.hint("merge"), "place"), "shared-lines")
         found = scratch.store(
             lines.select("place", F.size("words").alias("n_words"), F.col("hash").alias("key")).unionByName(
                 _templates(shared, constant, agree)
@@ -152,23 +154,23 @@ def drop_recurring_lines(
             .select("key", "first"),
             "repeated",
         )
-        members = found.join(repeated, "key").groupBy("key", "place.doc").agg(F.max("n_words").alias("n_words"))
+        members = found.join(repeated.hint("merge"), "key").groupBy("key", "place.doc").agg(F.max("n_words").alias("n_words"))
         sketches = plain.where("text is not null").select("doc", _sketch(F.col("text")).alias("sketch"))
         others = scratch.store(
-            members.join(sketches.groupBy("doc").agg(F.min("sketch").alias("sketch")), "doc"), "members"
+            members.join(sketches.groupBy("doc").agg(F.min("sketch").alias("sketch")).hint("merge"), "doc"), "members"
         )
         # each step leaves the documents that are no copies of those taken so far
         recurring = None
         for n in range(2, max(2, min_documents) + 1):
             taken = others.groupBy("key").agg(F.min_by("sketch", "doc").alias("taken"))
             others = scratch.store(
-                others.join(taken, "key").where(~_copies(F.col("sketch"), F.col("taken"))).drop("taken"), "others"
+                others.join(taken.hint("merge"), "key").where(~_copies(F.col("sketch"), F.col("taken"))).drop("taken"), "others"
             )
             if n == 2:
                 recurring = others.where(F.col("n_words") >= long_words).select("key")
-        recurring = repeated.join(recurring.union(others.select("key")), "key", "left_semi")
+        recurring = repeated.join(recurring.union(others.select("key")).hint("merge"), "key", "left_semi")
         dropped = scratch.keep(
-            found.join(recurring, "key")
+            found.join(recurring.hint("merge"), "key")
             .where("place <> first")
             .groupBy("place.doc")
             .agg(F.collect_set("place.at").alias("at")),
@@ -179,6 +181,6 @@ def drop_recurring_lines(
     text = F.col(f"row.`{text_col}`")
     kept = F.filter(_lines(text), lambda x, i: ~F.array_contains("at", i))
     shorter = F.when(F.col("at").isNull(), text).otherwise(F.array_join(kept, "\n"))
-    return rows.join(dropped, F.struct(F.col(f"row.`{id_col}`").alias("id")) == F.col("doc"), "left").select(
+    return rows.join(dropped.hint("merge"), F.struct(F.col(f"row.`{id_col}`").alias("id")) == F.col("doc"), "left").select(
         *((shorter if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in docs.columns)
     )
