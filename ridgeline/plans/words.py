@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators import words
+from ridgeline.operators import passages, words
 from ridgeline.plans.tables import load_table
 from ridgeline.session import build_session, checkpoint_dir
 from ridgeline.sources import pairs
@@ -59,6 +59,14 @@ def volume_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.keywords(volume_word_frequencies(spark, data_dir).checkpoint(eager=True), "source_file")
 
 
+def volume_shared_passages(spark: SparkSession, data_dir: str, min_words: int = 7) -> DataFrame:
+    """The longest passages that volumes share: quotations, reprints and
+    boilerplate of at least ``min_words`` tokens."""
+    checkpoint_dir(spark)
+    lines = load_table(spark, data_dir, "corpus_lines", ["source_file", "line_no", "line_id", "text"])
+    return passages.shared_passages(lines, min_words)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words and exact token count."""
     return words.approx_distinct_words(_lines(spark, data_dir))
