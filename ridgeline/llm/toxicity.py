@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,91 +12,149 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.near_dedup import near_duplicates
 from ridgeline.llm.scratch import Scratch
 
 _WORD = regex.compile(r"\p{L}+")
 #: Examples of an index block, for which the index holds each term's largest weight.
 _BLOCK = 64
+#: Beginnings of words of these lengths are terms too where they mark toxic
+#: texts, since insults are inflected and compounded.
+_STEMS = (7, 6, 5)
+#: Weight of terms that don't mark toxic texts beside those that do.
+_PLAIN = 0.02
 
 
-#: Besides whole words, their beginnings of these lengths are terms, since
-#: insults are inflected and compounded.
-_STEMS = (7, 6, 5)
+def word_counts(text: str | None) -> Counter[str]:
+    return Counter(_WORD.findall((text or "").lower()))
+
+
+def _stems(word: str) -> list[str]:
+    """Beginnings of a word; the star keeps them apart from whole words."""
+    return [word[:k] + "*" for k in _STEMS if len(word) > k]
 
 
-def matching_terms(text: str | None, terms: Container[str], heads: Container[str]) -> dict[str, int]:
-    """How often each term occurs in a text; of a word's terms, the longest
-    counts. ``heads`` holds the first three letters of every term."""
-    found: Counter[str] = Counter()
-    for word in [w for w in _WORD.findall((text or "").lower()) if w[:3] in heads]:
-        term = next((t for t in (word, *(word[:k] for k in _STEMS)) if t in terms), None)
-        if term:
-            found[term] += 1
-    return found
+def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges ``start .. start + size``, one after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 class ExampleIndex:
     """Inverted index of labelled examples that finds exact nearest ones.
 
-    A term's postings are cut into blocks of examples with the largest weight
-    in each. The sum of those over a text's terms bounds every similarity in
-    the block, so blocks are read from the best bound down, until none can
-    hold a nearer example than the ones found.
+    Every word of the examples is a term. Its postings are cut into blocks of
+    examples with the largest weight in each. The sum of those over a text's
+    terms bounds every similarity in the block, so blocks are read from the
+    best bound down, until none can hold a nearer example than those found.
+
+    A term's weight is its inverse document frequency, in full for terms that
+    mark toxic texts more surely than chance explains, and ``_PLAIN`` of it for
+    all others.
     """
 
-    def __init__(self, terms: dict[str, float], examples: list[dict[str, int]], toxic: list[int], class_weight: float):
-        self.terms = {t: i for i, t in enumerate(terms)}
-        self.heads = frozenset(t[:3] for t in terms)
-        self.idf = np.array(list(terms.values()))
-        self.blocks = -(-max(1, len(examples)) // _BLOCK)
-        self.weights = np.zeros((len(terms), self.blocks * _BLOCK))
-        for k, counts in enumerate(examples):
-            at, weight = self.vector(counts)
-            self.weights[at, k] = weight
-        self.block_max = self.weights.reshape(len(terms), self.blocks, _BLOCK).max(2)
+    def __init__(self, examples: list[dict[str, int]], toxic: list[int], class_weight: float = 1.0) -> None:
         self.toxic = np.array(toxic, float)
         # the examples hold a share of each class; votes undo the difference
         self.vote = np.where(self.toxic > 0, 1.0, class_weight)
-        plain = np.array([not e for e in examples], bool)
-        total = self.vote[plain].sum()
-        self.prior = float((self.vote * self.toxic)[plain].sum() + 0.1) / float(total + 1)
-        self.seen: dict[tuple, tuple[float, list[int]]] = {}
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array([self.terms[t] for t in counts], np.int64)
-        weight = (1 + np.log(np.array(list(counts.values()), float))) * self.idf[at]
-        return at, weight / (np.linalg.norm(weight) or 1)
-
-    def nearest(self, counts: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
+        self.prior = float(self.vote @ self.toxic + 0.05) / float(self.vote.sum() + 1)
+        self._weigh_terms(examples)
+        vectors = [self.vector(e) for e in examples]
+        term = np.concatenate([np.zeros(0, np.int64), *(at for at, _ in vectors)])
+        row = np.repeat(np.arange(len(examples)), [len(at) for at, _ in vectors])
+        order = np.lexsort((row, term))
+        term, self.row = term[order], row[order]
+        self.weight = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
+        self.blocks = -(-len(examples) // _BLOCK)
+        _, self.start, self.size = np.unique(
+            term * max(1, self.blocks) + self.row // _BLOCK, return_index=True, return_counts=True)
+        self.block = self.row[self.start] // _BLOCK
+        self.largest = np.maximum.reduceat(self.weight, self.start) if len(term) else self.weight
+        self.of_term = np.searchsorted(term[self.start], np.arange(len(self.idf) + 1))
+
+    def _weigh_terms(self, examples: list[dict[str, int]]) -> None:
+        seen: Counter[str] = Counter()
+        in_toxic: Counter[str] = Counter()
+        for words, label in zip(examples, self.toxic, strict=True):
+            terms = {*words, *(s for w in words for s in _stems(w))}
+            seen.update(terms)
+            if label:
+                in_toxic.update(terms)
+        base = min(max(float(self.toxic.mean()) if len(examples) else 0.0, 1e-6), 1 - 1e-6)
+        chance = math.log(1 + len(seen))
+
+        def marks_toxic(term: str) -> bool:
+            n, share = seen[term], in_toxic[term] / seen[term]
+            if share < max(base, 0.8):
+                return False
+            # how unlikely that share is by chance, in nats; of as many terms
+            # as there are, some reach the log of their number
+            clean = (1 - share) * math.log((1 - share) / (1 - base)) if share < 1 else 0.0
+            return n * (share * math.log(share / base) + clean) > chance
+
+        marks = {t for t in in_toxic if marks_toxic(t)}
+        self.stems = frozenset(t for t in marks if t.endswith("*"))
+        self.heads = frozenset(t[: min(_STEMS)] for t in self.stems)
+        terms = [t for t in seen if t in marks or not t.endswith("*")]
+        self.terms = {t: i for i, t in enumerate(terms)}
+        self.idf = np.array([math.log(1 + len(examples) / seen[t]) * (1 if t in marks else _PLAIN) for t in terms])
+        self.unseen = math.log(1 + len(examples)) * _PLAIN
+
+    def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms of a text and their weights. Words that no example has count
+        towards the length, which is one."""
+        counts = {self.terms[w]: n for w, n in words.items() if w in self.terms}
+        others = sum((1 + math.log(n)) ** 2 for w, n in words.items() if w not in self.terms)
+        for w, n in words.items():
+            if w[: min(_STEMS)] in self.heads:
+                for s in _stems(w):
+                    if s in self.stems:
+                        counts[self.terms[s]] = counts.get(self.terms[s], 0) + n
+        at = np.fromiter(counts, np.int64, len(counts))
+        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[at]
+        return at, weight / (math.sqrt(weight @ weight + others * self.unseen**2) or 1)
+
+    def nearest(self, words: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` nearest examples that share a term, and their similarities."""
-        at, weight = self.vector(counts)
-        bounds = weight @ self.block_max[at]
+        at, weight = self.vector(words)
+        size = self.of_term[at + 1] - self.of_term[at]
+        entry, weight = _ranges(self.of_term[at], size), np.repeat(weight, size)
+        bounds = np.bincount(self.block[entry], weight * self.largest[entry], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        place = np.empty(self.blocks, np.int64)
+        place[order] = np.arange(self.blocks)
+        place = place[self.block[entry]]
         rows, near = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(near) == k and bounds[b] < near[-1]:
+        done, step = 0, 4
+        while done < self.blocks and bounds[order[done]] > 0:
+            # sums in another order may differ in their last digits
+            if len(near) == k and bounds[order[done]] * (1 + 1e-9) < near[-1]:
                 break
-            own = np.arange(b * _BLOCK, (b + 1) * _BLOCK)
-            rows = np.concatenate((rows, own))
-            near = np.concatenate((near, weight @ self.weights[at, own[0] : own[-1] + 1]))
+            here = (place >= done) & (place < done + step)
+            some = entry[here]
+            posting = _ranges(self.start[some], self.size[some])
+            sums = np.bincount(self.row[posting], np.repeat(weight[here], self.size[some]) * self.weight[posting])
+            hits = np.flatnonzero(sums)
+            rows, near = np.concatenate((rows, hits)), np.concatenate((near, sums[hits]))
             best = np.lexsort((rows, -near))[:k]
             rows, near = rows[best], near[best]
-        return rows[near > 0], near[near > 0]
+            done, step = done + step, step * 2
+        return rows, near
 
     def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
         """Share of toxic votes, each weighted by similarity, and the voters."""
-        counts = matching_terms(text, self.terms, self.heads)
-        if not counts:
-            return self.prior, []
-        key = tuple(sorted(counts.items()))
-        if key not in self.seen:
-            if len(self.seen) > 50_000:
-                self.seen.clear()
-            rows, near = self.nearest(counts, k)
-            votes = near**2 * self.vote[rows]
-            smooth = 0.1
-            score = (votes @ self.toxic[rows] + smooth * self.prior) / (votes.sum() + smooth)
-            self.seen[key] = float(score), rows.tolist()
-        return self.seen[key]
+        rows, near = self.nearest(word_counts(text), k)
+        votes = near**2 * self.vote[rows]
+        smooth = 0.01
+        return float((votes @ self.toxic[rows] + smooth * self.prior) / (votes.sum() + smooth)), rows.tolist()
+
+
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [list(word_counts(t).items()) for t in batch.column("text").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("toxic"), pa.array(counts, pa.map_(pa.string(), pa.int64()))],
+            names=["doc_id", "toxic", "counts"],
+        )
 
 
 def toxicity_scorer(
@@ -104,7 +162,6 @@ def toxicity_scorer(
     labels: DataFrame,
     held_out: Column | None = None,
     max_examples: int = 2500,
-    max_terms: int = 1000,
     neighbours: int = 15,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -113,17 +170,16 @@ def toxicity_scorer(
     """Fit a function from a text column to ``struct<score, evidence>``.
 
     The examples are at most ``max_examples`` labelled documents of each class,
-    chosen by a hash of their id and never where ``held_out`` is true. Terms
-    are the ``max_terms`` words or beginnings of words that mark toxic texts most
-    surely, counted over examples that aren't copies of each other. Everything
-    that grows with the corpus stays distributed; the index is bounded by these
-    numbers and sent to each task.
-
-    ``score`` is from 0 to 1, the vote of the nearest examples, and
-    ``evidence`` the ids of those that voted, nearest first. Texts without any
-    term, null and empty ones among them, get the share of toxic examples that
-    have none; so do all texts where there are too few labels to find terms.
-    Null labels are ignored.
+    chosen by a hash of their id and never where ``held_out`` is true; of near
+    copies among them, one stays. Everything that grows with the corpus stays
+    distributed; the index holds the words of these examples only and is sent
+    to each task.
+
+    ``score`` is from 0 to 1, the vote of the ``neighbours`` nearest examples
+    by the cosine over all words of the text, and ``evidence`` their ids,
+    nearest first. Texts that share no word with an example, null and empty ones
+    among them, get the share of toxic documents; so do all texts where there
+    are no labels. Null labels are ignored.
     """
     plain = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("toxic")).where(
@@ -133,64 +189,27 @@ def toxicity_scorer(
         known = known.where(~held_out)
     totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     chosen = [known.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples) for c in (0, 1)]
+    id_type = plain.schema["doc_id"].dataType.simpleString()
     with Scratch(docs.sparkSession) as scratch:
         ids = scratch.store(chosen[0].union(chosen[1]), "example-ids")
-        words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")))
-        # copies of a document, which share their rarest-looking words, are one example
-        long_words = F.transform(F.filter("words", lambda w: F.length(w) >= 6), lambda w: F.xxhash64(w))
         examples = scratch.store(
-            plain.join(F.broadcast(ids), "doc_id")
-            .withColumn("words", words)
-            .groupBy(F.slice(F.array_sort(long_words), 1, 2).alias("origin"), F.size(long_words) > 1)
-            .agg(F.min_by(F.struct("doc_id", "toxic", "text", "words"), "doc_id").alias("example"))
-            .select("example.*"),
-            "examples",
-        )
-        sizes = {r["toxic"]: r["n"] for r in examples.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-        n = [sizes.get(c, 0) for c in (0, 1)]
-        stems = F.flatten(F.transform("words", lambda w: F.array(w, *(F.substring(w, 1, k) for k in _STEMS))))
-        by_term = examples.select("toxic", F.explode(F.array_distinct(stems)).alias("term")).groupBy("term").agg(
-            F.count("*").alias("n"), F.avg("toxic").alias("share")
-        )
-        base = min(max(n[1] / max(1, sum(n)), 1e-6), 1 - 1e-6)
-        # how unlikely that share of toxic examples is by chance, in nats; with
-        # as many terms as there are, some reach the log of their number
-        surprise = F.col("n") * (
-            F.col("share") * F.log(F.col("share") / base)
-            + F.when(F.col("share") < 1, (1 - F.col("share")) * F.log((1 - F.col("share")) / (1 - base))).otherwise(0)
-        )
-        terms = (
-            by_term.where(F.col("share") >= max(base, 0.8))
-            .withColumn("surprise", surprise)
-            .where(F.col("surprise") > math.log(1 + by_term.count()))
-            .orderBy(F.desc("surprise"), "term")
-            .limit(max_terms)
-            .collect()
-        )
-        idf = {t["term"]: 1 + math.log(sum(n) / t["n"]) for t in terms}
-        wanted, heads = frozenset(idf), frozenset(t[:3] for t in idf)
-
-        def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = [matching_terms(t, wanted, heads) for t in batch.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("toxic"), pa.array([list(c.items()) for c in found], pa.map_(pa.string(), pa.int64()))],
-                    names=["doc_id", "toxic", "counts"],
-                )
-
-        id_type = plain.schema["doc_id"].dataType.simpleString()
-        # a few words of each of a bounded number of examples
+            plain.join(F.broadcast(ids), "doc_id").withColumn("row", F.monotonically_increasing_id()), "examples")
+        first = near_duplicates(examples, id_col="row").where("kept").select(F.col("doc_id").alias("row"))
+        # the words of a bounded number of examples
         rows = (
-            examples.select("doc_id", "toxic", "text")
-            .mapInArrow(count_terms, f"doc_id {id_type}, toxic int, counts map<string,long>")
+            examples.join(first, "row", "left_semi")
+            .select("doc_id", "toxic", "text")
+            .mapInArrow(_count_words, f"doc_id {id_type}, toxic int, counts map<string,long>")
             .orderBy("doc_id")
-            .collect()
+            .toArrow()
         )
-    class_weight = (totals.get(0, 0) / n[0]) / (totals[1] / n[1]) if all(n) else 1.0
+    toxic = rows.column("toxic").to_pylist()
+    n = [toxic.count(0), toxic.count(1)]
+    class_weight = (totals[0] / n[0]) / (totals[1] / n[1]) if all(n) else 1.0
     index = docs.sparkSession.sparkContext.broadcast(
-        ExampleIndex(idf, [r["counts"] for r in rows], [r["toxic"] for r in rows], class_weight)
+        ExampleIndex([dict(c) for c in rows.column("counts").to_pylist()], toxic, class_weight)
     )
-    example_ids = [r["doc_id"] for r in rows]
+    example_ids = rows.column("doc_id").to_pylist()
     id_array = pa.list_(pa.int64() if id_type in ("bigint", "int") else pa.string())
 
     @F.arrow_udf(f"score double, evidence array<{id_type}>")
