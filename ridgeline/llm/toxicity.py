@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from ridgeline.llm.scratch import Scratch
 
 _WORD = regex.compile(r"\p{L}+")
 #: Examples of an index block, for which the index holds each term's largest weight.
-_BLOCK = 64
+_BLOCK = 256
 #: Beginnings of words of these lengths are terms too where they mark toxic
 #: texts, since insults are inflected and compounded.
 _STEMS = (7, 6, 5)
@@ -52,63 +53,77 @@ class ExampleIndex:
     all others.
     """
 
-    def __init__(self, examples: list[dict[str, int]], toxic: list[int], class_weight: float = 1.0) -> None:
+    def __init__(self, examples: pa.MapArray, toxic: list[int], class_weight: float = 1.0) -> None:
         self.toxic = np.array(toxic, float)
         # the examples hold a share of each class; votes undo the difference
         self.vote = np.where(self.toxic > 0, 1.0, class_weight)
         self.prior = float(self.vote @ self.toxic + 0.05) / float(self.vote.sum() + 1)
-        self._weigh_terms(examples)
-        vectors = [self.vector(e) for e in examples]
-        term = np.concatenate([np.zeros(0, np.int64), *(at for at, _ in vectors)])
-        row = np.repeat(np.arange(len(examples)), [len(at) for at, _ in vectors])
+        words = examples.keys.dictionary_encode()
+        term = words.indices.to_numpy().astype(np.int64)
+        row = np.repeat(np.arange(len(examples)), np.diff(examples.offsets.to_numpy()))
+        count = examples.items.to_numpy().astype(float)
+        # columns of postings, a table for the words and one for each length of stem
+        names, idf = words.dictionary.to_pylist(), [self._idf(term, row, len(words.dictionary))[0]]
+        postings = [(term, row, count)]
+        self.stems: dict[str, int] = {}
+        for k in _STEMS:
+            stems = pc.utf8_slice_codeunits(words.dictionary, 0, k).dictionary_encode()
+            longer = pc.greater(pc.utf8_length(words.dictionary), k).to_numpy(zero_copy_only=False)[term]
+            of_word = stems.indices.to_numpy().astype(np.int64)[term][longer]
+            pair, at = np.unique(of_word * max(1, len(examples)) + row[longer], return_inverse=True)
+            stem, stem_row = np.divmod(pair, max(1, len(examples)))
+            weight, marks = self._idf(stem, stem_row, len(stems.dictionary))
+            chosen = np.flatnonzero(marks)
+            first = len(names) + len(self.stems)
+            self.stems |= {stems.dictionary[int(i)].as_py() + "*": first + j for j, i in enumerate(chosen)}
+            idf.append(weight[chosen])
+            used = marks[stem]
+            postings.append((first + np.searchsorted(chosen, stem[used]), stem_row[used],
+                             np.bincount(at, count[longer], len(pair))[used]))
+        self.terms = {w: i for i, w in enumerate(names)}
+        self.heads = frozenset(s[: min(_STEMS)] for s in self.stems)
+        self.idf = np.concatenate(idf)
+        self.unseen = math.log(1 + len(examples)) * _PLAIN
+        self._index(*(np.concatenate(column) for column in zip(*postings, strict=True)))
+
+    def _idf(self, term: np.ndarray, row: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
+        """Weight of each term, and whether it marks toxic texts."""
+        n = np.bincount(term, minlength=terms)
+        share = np.bincount(term, self.toxic[row], terms) / np.maximum(n, 1)
+        base = min(max(float(self.toxic.mean()) if len(self.toxic) else 0.0, 1e-6), 1 - 1e-6)
+        # how unlikely that share is by chance, in nats; of as many terms as
+        # there are, some reach the log of their number
+        clean = np.maximum(1 - share, 1e-12)
+        surprise = n * (share * np.log(np.maximum(share, 1e-12) / base) + clean * np.log(clean / (1 - base)))
+        marks = (share >= max(base, 0.8)) & (surprise > math.log(1 + terms))
+        return np.log(1 + len(self.toxic) / np.maximum(n, 1)) * np.where(marks, 1, _PLAIN), marks
+
+    def _index(self, term: np.ndarray, row: np.ndarray, count: np.ndarray) -> None:
+        weight = (1 + np.log(count)) * self.idf[term]
+        weight /= np.sqrt(np.bincount(row, weight**2, len(self.toxic)))[row]
         order = np.lexsort((row, term))
-        term, self.row = term[order], row[order]
-        self.weight = np.concatenate([np.zeros(0), *(w for _, w in vectors)])[order]
-        self.blocks = -(-len(examples) // _BLOCK)
+        term, self.row, self.weight = term[order], row[order], weight[order]
+        self.blocks = -(-len(self.toxic) // _BLOCK)
         _, self.start, self.size = np.unique(
             term * max(1, self.blocks) + self.row // _BLOCK, return_index=True, return_counts=True)
         self.block = self.row[self.start] // _BLOCK
         self.largest = np.maximum.reduceat(self.weight, self.start) if len(term) else self.weight
         self.of_term = np.searchsorted(term[self.start], np.arange(len(self.idf) + 1))
 
-    def _weigh_terms(self, examples: list[dict[str, int]]) -> None:
-        seen: Counter[str] = Counter()
-        in_toxic: Counter[str] = Counter()
-        for words, label in zip(examples, self.toxic, strict=True):
-            terms = {*words, *(s for w in words for s in _stems(w))}
-            seen.update(terms)
-            if label:
-                in_toxic.update(terms)
-        base = min(max(float(self.toxic.mean()) if len(examples) else 0.0, 1e-6), 1 - 1e-6)
-        chance = math.log(1 + len(seen))
-
-        def marks_toxic(term: str) -> bool:
-            n, share = seen[term], in_toxic[term] / seen[term]
-            if share < max(base, 0.8):
-                return False
-            # how unlikely that share is by chance, in nats; of as many terms
-            # as there are, some reach the log of their number
-            clean = (1 - share) * math.log((1 - share) / (1 - base)) if share < 1 else 0.0
-            return n * (share * math.log(share / base) + clean) > chance
-
-        marks = {t for t in in_toxic if marks_toxic(t)}
-        self.stems = frozenset(t for t in marks if t.endswith("*"))
-        self.heads = frozenset(t[: min(_STEMS)] for t in self.stems)
-        terms = [t for t in seen if t in marks or not t.endswith("*")]
-        self.terms = {t: i for i, t in enumerate(terms)}
-        self.idf = np.array([math.log(1 + len(examples) / seen[t]) * (1 if t in marks else _PLAIN) for t in terms])
-        self.unseen = math.log(1 + len(examples)) * _PLAIN
-
     def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and their weights. Words that no example has count
         towards the length, which is one."""
-        counts = {self.terms[w]: n for w, n in words.items() if w in self.terms}
-        others = sum((1 + math.log(n)) ** 2 for w, n in words.items() if w not in self.terms)
+        counts, others = {}, 0.0
         for w, n in words.items():
+            term = self.terms.get(w)
+            if term is None:
+                others += (1 + math.log(n)) ** 2
+            else:
+                counts[term] = n
             if w[: min(_STEMS)] in self.heads:
-                for s in _stems(w):
-                    if s in self.stems:
-                        counts[self.terms[s]] = counts.get(self.terms[s], 0) + n
+                for stem in _stems(w):
+                    if stem in self.stems:
+                        counts[self.stems[stem]] = counts.get(self.stems[stem], 0) + n
         at = np.fromiter(counts, np.int64, len(counts))
         weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[at]
         return at, weight / (math.sqrt(weight @ weight + others * self.unseen**2) or 1)
@@ -207,7 +222,7 @@ def toxicity_scorer(
     n = [toxic.count(0), toxic.count(1)]
     class_weight = (totals[0] / n[0]) / (totals[1] / n[1]) if all(n) else 1.0
     index = docs.sparkSession.sparkContext.broadcast(
-        ExampleIndex([dict(c) for c in rows.column("counts").to_pylist()], toxic, class_weight)
+        ExampleIndex(rows.column("counts").combine_chunks(), toxic, class_weight)
     )
     example_ids = rows.column("doc_id").to_pylist()
     id_array = pa.list_(pa.int64() if id_type in ("bigint", "int") else pa.string())

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from ridgeline.llm.toxicity import ExampleIndex, word_counts
 
 
+def example_index(examples, toxic):
+    counts = pa.array([list(e.items()) for e in examples], pa.map_(pa.string(), pa.int64()))
+    return ExampleIndex(counts, toxic)
+
+
 def test_nearest_examples_equal_exhaustive_search():
     rng = np.random.default_rng(3)
     # made-up words with very different frequencies; one marks toxic texts
@@ -18,9 +24,9 @@ def test_nearest_examples_equal_exhaustive_search():
 
     toxic = [int(i % 4 == 0) for i in range(700)]
     examples = [word_counts(text(bool(t))) for t in toxic]
-    index = ExampleIndex(examples, toxic)
+    index = example_index(examples, toxic)
     assert "grobi*" in index.stems
-    dense = np.zeros((len(examples), len(index.terms)))
+    dense = np.zeros((len(examples), len(index.idf)))
     for row, words in enumerate(examples):
         at, weight = index.vector(words)
         dense[row, at] = weight
@@ -35,8 +41,8 @@ def test_nearest_examples_equal_exhaustive_search():
 
 
 def test_texts_without_a_known_word_and_no_examples():
-    index = ExampleIndex([word_counts("calm words"), word_counts("")], [0, 1])
+    index = example_index([word_counts("calm words"), word_counts("")], [0, 1])
     for text in (None, "", "123 !?", "unknown"):
         assert index.score(text, 5) == (index.prior, [])
     assert index.score("calm", 5)[1] == [0]
-    assert ExampleIndex([], []).score("any text", 5)[1] == []
+    assert example_index([], []).score("any text", 5)[1] == []
