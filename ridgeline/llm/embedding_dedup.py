@@ -9,6 +9,7 @@ to the slack that a fit has shown to reach the target recall.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from ridgeline.llm.scratch import Scratch
 
 #: Vectors of a cell that one task compares with its queries.
 _BLOCK = 4096
+#: Distinct vectors that a cell holds on average, from which its number follows.
+_PER_CELL = 512
 
 
 def unit_vectors(values: list[list[float] | None]) -> tuple[np.ndarray, list[int]]:
@@ -104,7 +107,7 @@ def near_duplicate_embeddings(
     vectors: DataFrame,
     cosine: float = 0.95,
     recall: float = 0.98,
-    codewords: int = 16,
+    codewords: int | None = None,
     max_sample: int = 5000,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -115,8 +118,10 @@ def near_duplicate_embeddings(
     ``max_sample`` vectors, chosen by a hash of their id; every vector is
     indexed and searched for. ``recall`` is the share of partners at exactly
     the wanted cosine that the search reaches; closer ones are missed less.
-    Equal vectors are compared once, and large cells in parts. Use more
-    codewords for more vectors, so that cells stay small.
+    Equal vectors are compared once, and large cells in parts. Unless given,
+    the codewords follow from the number of distinct vectors, so that a cell
+    holds about as many of them at every size; a tenth of the sample is the
+    most that it can teach.
 
     Returns one row per input row: ``vec_id, n_links`` (other vectors linked
     directly), ``component_id`` (smallest id reachable) and ``kept`` (whether
@@ -140,6 +145,8 @@ def near_duplicate_embeddings(
                 F.col(id_col).alias("vec_id"), F.lit(0).cast("long").alias("n_links"),
                 F.col(id_col).cast("long").alias("component_id"), F.lit(True).alias("kept"),
             )
+        if codewords is None:
+            codewords = max(16, min(math.isqrt(distinct.count() // _PER_CELL), max_sample // 10))
         index = spark.sparkContext.broadcast(MultiIndex(sample, codewords, cosine, recall))
 
         def directed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -153,49 +160,40 @@ def near_duplicate_embeddings(
 
         def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part, x in directed(batches):
+                visits = list(index.value.visits(x))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(index.value.cells(x), pa.int64()), part.column("id"), part.column("n"), part.column("vector")],
-                    names=["cell", "id", "n", "vector"],
+                    [pa.array([v[0] for v in visits], pa.int64()), pa.array(visits, pa.list_(pa.int64())),
+                     part.column("id"), part.column("n"), part.column("vector")],
+                    names=["cell", "visits", "id", "n", "vector"],
                 )
 
-        placed = scratch.store(distinct.mapInArrow(place, "cell long, id long, n long, vector array<float>"), "cells")
+        placed = scratch.store(
+            distinct.mapInArrow(place, "cell long, visits array<long>, id long, n long, vector array<float>"), "cells"
+        )
         # at most codewords squared rows
-        blocks = {r["cell"]: -(-r["count"] // _BLOCK) for r in placed.groupBy("cell").count().collect()}
-
-        def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part, x in directed(batches):
-                row, cell, block = [], [], []
-                for i, cells in enumerate(index.value.visits(x)):
-                    for c in cells:
-                        for b in range(blocks.get(c, 0)):
-                            row.append(i)
-                            cell.append(c)
-                            block.append(b)
-                for k in range(0, len(row), 8192):
-                    some = part.take(pa.array(row[k : k + 8192]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(cell[k : k + 8192], pa.int64()), pa.array(block[k : k + 8192], pa.int32()),
-                         some.column("id"), some.column("vector")],
-                        names=["cell", "block", "id", "vector"],
-                    )
-
-        queries = placed.mapInArrow(search, "cell long, block int, id long, vector array<float>")
-        sized = spark.createDataFrame(sorted(blocks.items()), "cell long, blocks long")
-        indexed = placed.join(F.broadcast(sized), "cell").select(
-            "cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "n", "vector"
+        sized = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks")))
+        indexed = placed.join(sized, "cell").select(
+            "cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"),
+            F.lit(-1).cast("long").alias("from_cell"), "visits", "id", "n", "vector",
+        )
+        queries = (
+            placed.select(F.explode("visits").alias("cell"), F.col("cell").alias("from_cell"), "id", "n", "vector")
+            .join(sized, "cell")
+            .select("cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                    "from_cell", F.lit(None).cast("array<long>").alias("visits"), "id", "n", "vector")
         )
-        both = indexed.unionByName(queries.withColumn("n", F.lit(0).cast("long")))
+        both = indexed.unionByName(queries)
 
         def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _compare(batches, cosine)
 
         found = scratch.store(
             both.repartition("cell", "block")
-            .sortWithinPartitions("cell", "block", F.desc("n"))
+            .sortWithinPartitions("cell", "block", "from_cell")
             .mapInArrow(compare, "a long, b long, n long"),
             "links",
         )
-        linked = connected_components(scratch, found.select("a", "b"))
+        linked = connected_components(scratch, found.select("a", "b").where("b is not null"))
         counts = found.groupBy("a").agg(F.sum("n").alias("links"))
         of_vector = (
             distinct.join(counts, distinct["id"] == counts["a"], "left")
@@ -224,39 +222,52 @@ def _compare(batches: Iterable[pa.RecordBatch], cosine: float) -> Iterator[pa.Re
     """Compare the queries of each block with its vectors, which come first.
 
     Gives each query with links its number of them and a link to one; further
-    links only where they join vectors that were apart in this block.
+    links only where they join vectors that were apart in this block. A vector
+    whose own search doesn't visit the query's cell would not find the link, so
+    it is counted here for that vector too, in a row without a partner.
     """
-    last, ids, x, weight, group = None, None, None, None, None
+    last, ids = None, np.zeros(0, np.int64)
+    x = weight = group = None
+    visits: list[frozenset[int]] = []
     for run in _bounded_runs(batches):
         key = run.column("cell")[0].as_py(), run.column("block")[0].as_py()
         own = run.column("id").to_numpy()
         n = run.column("n").to_numpy()
+        origin = run.column("from_cell").to_numpy()
         vectors, _ = unit_vectors(run.column("vector").to_pylist())
         if key != last:
-            last, ids = key, own[:0]
-        stored = n > 0
+            last, ids, visits = key, own[:0], []
+        stored = origin < 0
         if stored.any():
             first = not len(ids)
             ids = np.concatenate((ids, own[stored]))
             x = vectors[stored] if first else np.vstack((x, vectors[stored]))
             weight = n[stored] if first else np.concatenate((weight, n[stored]))
+            visits += [frozenset(v) for v in run.column("visits").to_pylist() if v is not None]
             group = np.arange(len(ids))
         if stored.all() or not len(ids):
             continue
-        asked, q = own[~stored], vectors[~stored]
+        asked, q, copies, origin = own[~stored], vectors[~stored], n[~stored], origin[~stored]
         near = (q @ x.T >= cosine) & (asked[:, None] != ids)
         a, b, links = [], [], []
+        unseen = np.zeros(len(ids), np.int64)
         for i in np.flatnonzero(near.any(1)):
             hits = np.flatnonzero(near[i])
             a.append(asked[i])
             b.append(ids[hits[0]])
             links.append(weight[hits].sum())
+            if origin[i] != key[0]:
+                unseen[[h for h in hits if origin[i] not in visits[h]]] += copies[i]
             apart = np.unique(group[hits])
             if len(apart) > 1:
                 a += [ids[hits[0]]] * (len(apart) - 1)
                 b += ids[[hits[group[hits] == g][0] for g in apart if g != group[hits[0]]]].tolist()
                 links += [0] * (len(apart) - 1)
                 group[np.isin(group, apart)] = apart[0]
+        one_way = np.flatnonzero(unseen)
+        a += ids[one_way].tolist()
+        b += [None] * len(one_way)
+        links += unseen[one_way].tolist()
         yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in (a, b, links)], names=["a", "b", "n"])
 
 

@@ -227,6 +227,24 @@ def test_embeddings_against_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in (90, 91, 92, 93))
 
 
+def test_links_count_from_both_ends(spark):
+    """With a poor search that often finds a link from one side only, made-up
+    pairs of vectors still show the same link at both ends."""
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(1500, 16))
+    twin = base / np.linalg.norm(base, axis=1, keepdims=True) + 0.07 * rng.normal(size=base.shape)
+    rows = [(i, v.tolist()) for i, v in enumerate(np.vstack((base, twin)))] + [(5000, base[7].tolist())]
+    got = near_duplicate_embeddings(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), recall=0.05, codewords=24
+    ).collect()
+    groups: dict[int, list[tuple[int, int]]] = {}
+    for r in got:
+        groups.setdefault(r.component_id, []).append((r.vec_id, r.n_links))
+    sizes = {len(g) for g in groups.values()}
+    assert sizes >= {1, 2} and len(got) == len(rows)
+    assert all(n == len(g) - 1 for g in groups.values() if len(g) <= 2 for _, n in g)
+
+
 def test_held_out_accuracy(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     held_out = F.col("doc_id") % 5 == 0
