@@ -9,8 +9,11 @@ up a large share of the corpus costs one row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ridgeline.functions.text import tokens
 from ridgeline.operators.ordering import top_k
@@ -88,3 +91,90 @@ def keywords(counts: DataFrame, group: str, k: int = 20) -> DataFrame:
         .filter(F.col("pos") <= k)
         .select(group, "pos", "word", "n", "volumes", "score")
     )
+
+
+def neighbour_pairs(lines: DataFrame, column: str = "text") -> DataFrame:
+    """``first, second, n``: how often two tokens stand next to each other in a
+    line, in that order."""
+    words = tokens(column)
+    following = F.arrays_zip(F.slice("words", 1, F.size("words") - 1).alias("first"),
+                             F.slice("words", 2, F.size("words") - 1).alias("second"))
+    return (
+        lines.select(words.alias("words"))
+        .filter(F.size("words") > 1)
+        .select(F.inline(following).alias("first", "second"))
+        .groupBy("first", "second")
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def collocations(pairs: DataFrame, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """``first, second, n, score``: pairs that stand together more often than
+    chance explains, from the counts of :func:`neighbour_pairs`.
+
+    ``score`` is the log-likelihood ratio of the pair's two-by-two table of
+    counts; 10.83 is passed by chance once in a thousand. Only pairs with
+    ``min_count`` occurrences are joined with their words' totals, so a word
+    that starts a large share of all pairs costs its frequent pairs only.
+    ``pairs`` is read three times; store it first."""
+    total = float(pairs.agg(F.sum("n")).first()[0] or 0)
+    starts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("a"))
+    ends = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("b"))
+    n, a, b, every = F.col("n").cast("double"), F.col("a"), F.col("b"), F.lit(total)
+
+    def term(observed: Column, row: Column, col: Column) -> Column:
+        return F.when(observed > 0, observed * F.log(observed * every / (row * col))).otherwise(0.0)
+
+    score = 2 * (term(n, a, b) + term(a - n, a, every - b) + term(b - n, every - a, b)
+                 + term(every - a - b + n, every - a, every - b))
+    return (
+        pairs.filter(F.col("n") >= min_count)
+        .join(starts, "first")
+        .join(ends, "second")
+        .filter(n * every > a * b)
+        .select("first", "second", "n", score.alias("score"))
+        .filter(F.col("score") >= min_score)
+    )
+
+
+@F.arrow_udf(StringType())
+def _composed(words: pa.Array) -> pa.Array:
+    return pc.utf8_normalize(words, form="NFC")
+
+
+def plain_words(counts: DataFrame, min_letters: int = 5) -> DataFrame:
+    """``word, n`` of words without regard to case, outer punctuation and
+    Unicode form, from the counts ``word, n`` of tokens as written. Tokens with
+    anything but letters inside, or with fewer than ``min_letters``, are left
+    out."""
+    letters = F.regexp_extract(_composed(F.lower("word")), rf"^\P{{L}}*+(\p{{L}}{{{min_letters},}}+)\P{{L}}*+$", 1)
+    return counts.select(letters.alias("word"), "n").filter("word <> ''").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def misspellings(words: DataFrame, ratio: float = 20) -> DataFrame:
+    """``word, n, suggestion, suggestion_n``: words one letter away from one
+    that is at least ``ratio`` times as frequent.
+
+    Two words are one insertion, removal, replacement or swap of neighbours
+    apart exactly if they become equal by leaving out at most one letter of
+    each: none of one, the same place of both, or the same letter at
+    neighbouring places. So words meet on what is left of them, and no two
+    words are compared that don't share it."""
+    places = F.sequence(F.lit(0), F.length("word"))
+    # place 0 leaves out nothing
+    rest = F.transform(places, lambda i: F.struct(
+        i.alias("place"),
+        F.when(i > 0, F.substring("word", i, F.lit(1))).alias("letter"),
+        F.when(i == 0, F.col("word")).otherwise(
+            F.concat(F.substring("word", F.lit(1), i - 1), F.substring("word", i + 1, F.length("word")))).alias("rest"),
+    ))
+    cut = words.select("word", "n", F.inline(rest))
+    rare = cut.alias("rare")
+    common = cut.filter(F.col("n") >= ratio).alias("common")
+    i, j = F.col("rare.place"), F.col("common.place")
+    close = (i == 0) | (j == 0) | (i == j) | ((F.abs(i - j) == 1) & (F.col("rare.letter") == F.col("common.letter")))
+    found = rare.join(common, (F.col("rare.rest") == F.col("common.rest")) & close
+                      & (F.col("common.n") >= F.col("rare.n") * ratio))
+    best = F.min(F.struct((-F.col("common.n")).alias("n"), F.col("common.word").alias("word")))
+    return found.groupBy(F.col("rare.word").alias("word"), F.col("rare.n").alias("n")).agg(best.alias("best")).select(
+        "word", "n", F.col("best.word").alias("suggestion"), (-F.col("best.n")).alias("suggestion_n"))

@@ -67,6 +67,20 @@ def volume_shared_passages(spark: SparkSession, data_dir: str, min_words: int =
     return passages.shared_passages(lines, min_words)
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and set phrases: neighbouring words that occur together far more
+    often than chance explains."""
+    checkpoint_dir(spark)
+    return words.collocations(words.neighbour_pairs(_lines(spark, data_dir)).checkpoint(eager=True))
+
+
+def corpus_misspellings(spark: SparkSession, data_dir: str, ratio: float = 20) -> DataFrame:
+    """Likely misprints: words one letter away from one at least ``ratio`` times
+    as frequent, which is suggested instead."""
+    checkpoint_dir(spark)
+    return words.misspellings(words.plain_words(word_frequencies(spark, data_dir)).checkpoint(eager=True), ratio)
+
+
 def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words and exact token count."""
     return words.approx_distinct_words(_lines(spark, data_dir))
