@@ -12,13 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.functions.validation import parse_date, parse_int32, reject_reason
-from ridgeline.operators.stations import DAY_MICROS, is_reading, means_from_totals, station_totals
-from ridgeline.streaming.sinks import batch_writer, read_appended, read_latest, start
+from ridgeline.operators.stations import (
+    DAY_MICROS,
+    READING_IDENTITY,
+    is_reading,
+    latest_versions,
+    means_from_totals,
+    station_totals,
+)
+from ridgeline.session import list_dir
+from ridgeline.sources.observations import parse_observations
+from ridgeline.streaming.sinks import batch_writer, read_appended, read_latest, start, table_writer
 
 # --- running station means ------------------------------------------------
 
@@ -33,39 +42,98 @@ def start_station_means(feed: DataFrame, output: str, checkpoint: str,
     totals = station_totals(readings)
     return start(
         totals.writeStream.outputMode("update")
-        .foreachBatch(batch_writer(output)),
+        .foreachBatch(table_writer(output, ["station_id"])),
         checkpoint,
         available_now,
     )
 
 
+def read_station_totals(spark: SparkSession, output: str) -> DataFrame:
+    """``station_id`` and its latest sums and counts."""
+    return read_latest(spark, output, ["station_id"])
+
+
 def read_station_means(spark: SparkSession, output: str) -> DataFrame:
     """``station_id, mean_tmin, mean_tmax`` from the latest totals."""
-    return means_from_totals(read_latest(spark, output, ["station_id"]))
+    return means_from_totals(read_station_totals(spark, output))
+
+
+# --- newest version of each reading ----------------------------------------
+
+
+def start_latest_observations(feed: DataFrame, output: str, checkpoint: str,
+                              available_now: bool = False) -> StreamingQuery:
+    """Keep the newest delivered version of each valid reading current. An
+    older arrival never replaces a newer one, so files may come in any order;
+    each batch writes the readings it changed."""
+    return start(
+        latest_versions(parse_observations(feed)).writeStream.outputMode("update")
+        .foreachBatch(table_writer(output, READING_IDENTITY)),
+        checkpoint,
+        available_now,
+    )
+
+
+def read_latest_observations(spark: SparkSession, output: str) -> DataFrame:
+    """One row per reading: its newest version and the number of versions."""
+    return read_latest(spark, output, READING_IDENTITY)
 
 
 # --- daily means, closed three days after the day -------------------------
 
 
-def _day_sums(output: str, close_hours: int) -> Callable[[DataFrame, int], None]:
-    write = batch_writer(output)
+_SUMS = ("tmin_sum", "tmin_n", "tmax_sum", "tmax_n")
+#: Before the first day that a feed can name.
+_NO_DAY = -800_000
+
+
+def _date(day: int) -> Column:
+    return F.date_from_unix_date(F.lit(day))
+
+
+def _first_open_day(spark: SparkSession, output: str, before: int | None = None) -> int:
+    """The first day, counted from 1970, not closed by the batches so far."""
+    if not list_dir(spark, f"{output}/clock"):
+        return _NO_DAY
+    clock = spark.read.parquet(f"{output}/clock")
+    if before is not None:
+        clock = clock.filter(F.col("batch") < before)
+    day = clock.agg(F.max("first_open")).first()[0]
+    return _NO_DAY if day is None else day
+
+
+def _daily(sums: DataFrame) -> DataFrame:
+    """Means of the days that have a reading on time."""
+    days = sums.filter(F.col("on_time") > 0).groupBy("station_id", "obs_date").agg(*(F.sum(c).alias(c) for c in _SUMS))
+    return days.select(
+        "station_id",
+        "obs_date",
+        F.try_divide(F.col("tmin_sum"), F.nullif(F.col("tmin_n"), F.lit(0))).alias("mean_tmin"),
+        F.try_divide(F.col("tmax_sum"), F.nullif(F.col("tmax_n"), F.lit(0))).alias("mean_tmax"),
+    )
+
+
+def _close_days(output: str, close_hours: int, disorder_hours: int) -> Callable[[DataFrame, int], None]:
+    close = close_hours * 3_600_000_000
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        first_open = _first_open_day(spark, output, before=batch_id)
         day = parse_date("obs_date")
-        closes = (F.unix_date(day).cast("long") + 1) * DAY_MICROS + close_hours * 3_600_000_000
+        closes = (F.unix_date(day).cast("long") + 1) * DAY_MICROS + close
         readings = batch.filter(is_reading()).select(
             "station_id",
             day.alias("obs_date"),
             "element",
             parse_int32("value").cast("long").alias("value"),
             "received_at",
-            (F.unix_micros("received_at") <= closes).alias("on_time"),
+            ((F.unix_micros("received_at") <= closes) & (day >= _date(first_open))).alias("on_time"),
         )
         sums = []
         for element in ("TMIN", "TMAX"):
             value = F.when(F.col("on_time") & (F.col("element") == element), F.col("value"))
             sums += [F.sum(value).alias(f"{element.lower()}_sum"), F.count(value).alias(f"{element.lower()}_n")]
-        write(
+        batch_writer(f"{output}/sums")(
             readings.groupBy("station_id", "obs_date").agg(
                 *sums,
                 F.count_if("on_time").alias("on_time"),
@@ -74,42 +142,47 @@ def _day_sums(output: str, close_hours: int) -> Callable[[DataFrame, int], None]
             ),
             batch_id,
         )
+        newest = spark.read.parquet(f"{output}/sums/batch={batch_id}").agg(F.unix_micros(F.max("newest"))).first()[0]
+        still_open = first_open
+        if newest is not None:
+            clock = newest - disorder_hours * 3_600_000_000
+            still_open = max(first_open, -((close - clock) // DAY_MICROS) - 1)
+        closing = read_appended(spark, f"{output}/sums").filter(
+            (F.col("obs_date") >= _date(first_open)) & (F.col("obs_date") < _date(still_open)))
+        batch_writer(f"{output}/days")(_daily(closing), batch_id)
+        # the clock moves last: a batch that fails before is done again as a whole
+        batch_writer(f"{output}/clock")(spark.range(1).select(F.lit(still_open).alias("first_open")), batch_id)
 
     return add
 
 
-def start_daily_means(feed: DataFrame, output: str, checkpoint: str, close_hours: int = 72,
+def start_daily_means(feed: DataFrame, output: str, checkpoint: str, close_hours: int = 72, disorder_hours: int = 24,
                       available_now: bool = False) -> StreamingQuery:
-    """Daily TMIN/TMAX per station. A reading is on time when it arrives at
-    most ``close_hours`` after the end of its day (midnight UTC after it);
-    later readings are left out of their day and counted as ``dropped``.
+    """Daily TMIN/TMAX per station, each day appended once, when it closes.
+
+    A reading is on time when it arrives at most ``close_hours`` after the end
+    of its day (midnight UTC after it); later readings are left out of their
+    day and counted as ``dropped``. Arrival times alone are the clock, so a
+    misdated reading touches no other day. ``disorder_hours`` says how far
+    readings may stray from arrival order: a day is appended that long after
+    its close, and what comes still later counts as dropped.
 
-    Each batch adds its sums per station and day to ``output``. Sums merge in
-    any order, and whether a reading is late depends on that reading alone, so
-    a misdated one touches no other day."""
-    return start(feed.writeStream.foreachBatch(_day_sums(output, close_hours)), checkpoint, available_now)
+    Each batch keeps its sums per station and day, and appends the days that
+    closed since the batch before it; only the sums of those days are read."""
+    return start(feed.writeStream.foreachBatch(_close_days(output, close_hours, disorder_hours)), checkpoint, available_now)
 
 
-def read_daily_means(spark: SparkSession, output: str, close_hours: int = 72, ended: bool = False) -> DataFrame:
+def read_daily_means(spark: SparkSession, output: str, ended: bool = False) -> DataFrame:
     """``station_id, obs_date, mean_tmin, mean_tmax, dropped`` for every
-    closed day with an on-time reading. Arrival times alone are the clock: a
-    day is closed once a reading has arrived ``close_hours`` after its end, or
-    when the feed has ``ended``."""
-    sums = read_appended(spark, output)
-    days = sums.groupBy("station_id", "obs_date").agg(
-        *(F.sum(c).alias(c) for c in ("tmin_sum", "tmin_n", "tmax_sum", "tmax_n", "on_time", "dropped"))
-    ).filter(F.col("on_time") > 0)
-    if not ended:
-        clock = sums.agg(F.unix_micros(F.max("newest"))).first()[0] or 0
-        closes = (F.unix_date("obs_date").cast("long") + 1) * DAY_MICROS + close_hours * 3_600_000_000
-        days = days.filter(closes < clock)
-    return days.select(
-        "station_id",
-        "obs_date",
-        F.try_divide(F.col("tmin_sum"), F.nullif(F.col("tmin_n"), F.lit(0))).alias("mean_tmin"),
-        F.try_divide(F.col("tmax_sum"), F.nullif(F.col("tmax_n"), F.lit(0))).alias("mean_tmax"),
-        "dropped",
-    )
+    closed day with an on-time reading. When the feed has ``ended``, the days
+    still open count as closed too."""
+    sums = read_appended(spark, f"{output}/sums")
+    days = read_appended(spark, f"{output}/days")
+    if ended:
+        days = days.unionByName(_daily(sums.filter(F.col("obs_date") >= _date(_first_open_day(spark, output)))))
+    late = sums.filter(F.col("dropped") > 0).groupBy("station_id", "obs_date").agg(F.sum("dropped").alias("dropped"))
+    return days.join(late, ["station_id", "obs_date"], "left").select(
+        *days.columns, F.coalesce("dropped", F.lit(0)).cast("long").alias("dropped"))
 
 
 # --- quarantine -------------------------------------------------------------

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.operators.words import word_count
-from ridgeline.streaming.sinks import batch_writer, read_latest, start
+from ridgeline.streaming.sinks import read_latest, start, table_writer
 
 
 def start_word_counts(lines: DataFrame, output: str, checkpoint: str, column: str = "text",
@@ -15,7 +15,7 @@ def start_word_counts(lines: DataFrame, output: str, checkpoint: str, column: st
     words it changed."""
     return start(
         word_count(lines, column).writeStream.outputMode("update")
-        .foreachBatch(batch_writer(output)),
+        .foreachBatch(table_writer(output, ["word"])),
         checkpoint,
         available_now,
     )
