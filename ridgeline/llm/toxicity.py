@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,10 @@ _BLOCK = 256
 #: Beginnings of words of these lengths are terms too where they mark toxic
 #: texts, since insults are inflected and compounded.
 _STEMS = (7, 6, 5)
+#: So many of the most frequent terms have their postings in a full table.
+_FREQUENT = 1024
+#: Texts that are multiplied with that table at once.
+_BATCH = 256
 #: Weight of terms that don't mark toxic texts beside those that do.
 _PLAIN = 0.02
 
@@ -46,7 +52,9 @@ class ExampleIndex:
     Every word of the examples is a term. Its postings are cut into blocks of
     examples with the largest weight in each. The sum of those over a text's
     terms bounds every similarity in the block, so blocks are read from the
-    best bound down, until none can hold a nearer example than those found.
+    best bound down, until none can hold a nearer example than those found. The
+    most frequent terms stand in nearly every block and would only loosen the
+    bounds; their share of the similarity is taken exactly, for many texts at once.
 
     A term's weight is its inverse document frequency, in full for terms that
     mark toxic texts more surely than chance explains, and ``_PLAIN`` of it for
@@ -81,7 +89,7 @@ class ExampleIndex:
             postings.append((first + np.searchsorted(chosen, stem[used]), stem_row[used],
                              np.bincount(at, count[longer], len(pair))[used]))
         self.terms = {w: i for i, w in enumerate(names)}
-        self.heads = frozenset(s[: min(_STEMS)] for s in self.stems)
+        self.heads = re.compile("|".join(sorted({s[: min(_STEMS)] for s in self.stems})))
         self.idf = np.concatenate(idf)
         self.unseen = math.log(1 + len(examples)) * _PLAIN
         self._index(*(np.concatenate(column) for column in zip(*postings, strict=True)))
@@ -101,66 +109,103 @@ class ExampleIndex:
     def _index(self, term: np.ndarray, row: np.ndarray, count: np.ndarray) -> None:
         weight = (1 + np.log(count)) * self.idf[term]
         weight /= np.sqrt(np.bincount(row, weight**2, len(self.toxic)))[row]
+        self.blocks = -(-len(self.toxic) // _BLOCK)
+        frequent = np.argsort(-np.bincount(term, minlength=len(self.idf)), kind="stable")[:_FREQUENT]
+        self.column = np.full(len(self.idf), -1)
+        self.column[frequent] = np.arange(len(frequent))
+        full = self.column[term] >= 0
+        self.of_frequent = self.column[term[full]], row[full], weight[full]
+        term, row, weight = term[~full], row[~full], weight[~full]
         order = np.lexsort((row, term))
         term, self.row, self.weight = term[order], row[order], weight[order]
-        self.blocks = -(-len(self.toxic) // _BLOCK)
         _, self.start, self.size = np.unique(
             term * max(1, self.blocks) + self.row // _BLOCK, return_index=True, return_counts=True)
         self.block = self.row[self.start] // _BLOCK
         self.largest = np.maximum.reduceat(self.weight, self.start) if len(term) else self.weight
         self.of_term = np.searchsorted(term[self.start], np.arange(len(self.idf) + 1))
 
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Weights of the frequent terms in all examples, filled up to whole
+        blocks. Each task makes its own, so it isn't sent around."""
+        out = np.zeros((_FREQUENT, self.blocks * _BLOCK))
+        column, row, weight = self.of_frequent
+        out[column, row] = weight
+        return out
+
     def vector(self, words: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and their weights. Words that no example has count
         towards the length, which is one."""
-        counts, others = {}, 0.0
-        for w, n in words.items():
-            term = self.terms.get(w)
-            if term is None:
-                others += (1 + math.log(n)) ** 2
-            else:
-                counts[term] = n
-            if w[: min(_STEMS)] in self.heads:
-                for stem in _stems(w):
-                    if stem in self.stems:
-                        counts[self.stems[stem]] = counts.get(self.stems[stem], 0) + n
-        at = np.fromiter(counts, np.int64, len(counts))
-        weight = (1 + np.log(np.fromiter(counts.values(), float, len(counts)))) * self.idf[at]
+        at = np.fromiter((self.terms.get(w, -1) for w in words), np.int64, len(words))
+        count = np.fromiter(words.values(), float, len(words))
+        known = at >= 0
+        others = float(((1 + np.log(count[~known])) ** 2).sum())
+        at, count = at[known], count[known]
+        stems: dict[int, int] = {}
+        for w in filter(self.heads.match, words) if self.stems else ():
+            for stem in _stems(w):
+                if stem in self.stems:
+                    stems[self.stems[stem]] = stems.get(self.stems[stem], 0) + words[w]
+        if stems:
+            at, count = np.append(at, list(stems)), np.append(count, list(stems.values()))
+        weight = (1 + np.log(count)) * self.idf[at]
         return at, weight / (math.sqrt(weight @ weight + others * self.unseen**2) or 1)
 
-    def nearest(self, words: dict[str, int], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` nearest examples that share a term, and their similarities."""
-        at, weight = self.vector(words)
+    def nearest(self, texts: list[dict[str, int]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` nearest examples that share a term, and their
+        similarities."""
+        for first in range(0, len(texts), _BATCH):
+            vectors = [self.vector(words) for words in texts[first : first + _BATCH]]
+            frequent = np.zeros((len(vectors), _FREQUENT))
+            for i, (at, weight) in enumerate(vectors):
+                column = self.column[at]
+                frequent[i, column[column >= 0]] = weight[column >= 0]
+            for near, (at, weight) in zip(frequent @ self.table, vectors, strict=True):
+                yield self._nearest(near, at, weight, k)
+
+    def _nearest(self, near: np.ndarray, at: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the other terms to ``near``, the similarities by frequent ones,
+        in those blocks that can hold one of the ``k`` nearest examples."""
         size = self.of_term[at + 1] - self.of_term[at]
         entry, weight = _ranges(self.of_term[at], size), np.repeat(weight, size)
-        bounds = np.bincount(self.block[entry], weight * self.largest[entry], self.blocks)
+        block = self.block[entry]
+        near = near.reshape(self.blocks, _BLOCK)
+        bounds = near.max(1, initial=0) + np.bincount(block, weight * self.largest[entry], self.blocks)
         order = np.argsort(-bounds, kind="stable")
         place = np.empty(self.blocks, np.int64)
         place[order] = np.arange(self.blocks)
-        place = place[self.block[entry]]
-        rows, near = np.zeros(0, np.int64), np.zeros(0)
-        done, step = 0, 4
+        place = place[block]
+        rows, best = np.zeros(0, np.int64), np.zeros(0)
+        done, step = 0, 2
         while done < self.blocks and bounds[order[done]] > 0:
             # sums in another order may differ in their last digits
-            if len(near) == k and bounds[order[done]] * (1 + 1e-9) < near[-1]:
+            if len(best) == k and bounds[order[done]] * (1 + 1e-9) < best[-1]:
                 break
             here = (place >= done) & (place < done + step)
             some = entry[here]
             posting = _ranges(self.start[some], self.size[some])
-            sums = np.bincount(self.row[posting], np.repeat(weight[here], self.size[some]) * self.weight[posting])
+            sums = np.bincount(self.row[posting], np.repeat(weight[here], self.size[some]) * self.weight[posting],
+                               near.size).reshape(near.shape)
+            read = np.sort(order[done : done + step])
+            sums = (near[read] + sums[read]).ravel()
             hits = np.flatnonzero(sums)
-            rows, near = np.concatenate((rows, hits)), np.concatenate((near, sums[hits]))
-            best = np.lexsort((rows, -near))[:k]
-            rows, near = rows[best], near[best]
+            if len(hits) > k:
+                # all that reach the k-th largest, ties included
+                hits = hits[sums[hits] >= np.partition(sums[hits], -k)[-k]]
+            rows = np.concatenate((rows, read[hits // _BLOCK] * _BLOCK + hits % _BLOCK))
+            best = np.concatenate((best, sums[hits]))
+            first = np.lexsort((rows, -best))[:k]
+            rows, best = rows[first], best[first]
             done, step = done + step, step * 2
-        return rows, near
+        return rows, best
 
-    def score(self, text: str | None, k: int) -> tuple[float, list[int]]:
+    def scores(self, texts: list[str | None], k: int) -> Iterator[tuple[float, list[int]]]:
         """Share of toxic votes, each weighted by similarity, and the voters."""
-        rows, near = self.nearest(word_counts(text), k)
-        votes = near**2 * self.vote[rows]
         smooth = 0.01
-        return float((votes @ self.toxic[rows] + smooth * self.prior) / (votes.sum() + smooth)), rows.tolist()
+        for first in range(0, len(texts), _BATCH):
+            for rows, near in self.nearest([word_counts(t) for t in texts[first : first + _BATCH]], k):
+                votes = near**2 * self.vote[rows]
+                yield float((votes @ self.toxic[rows] + smooth * self.prior) / (votes.sum() + smooth)), rows.tolist()
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,7 +274,7 @@ def toxicity_scorer(
 
     @F.arrow_udf(f"score double, evidence array<{id_type}>")
     def score(texts: pa.Array) -> pa.Array:
-        scored = [index.value.score(t, neighbours) for t in texts.to_pylist()]
+        scored = list(index.value.scores(texts.to_pylist(), neighbours))
         evidence = [[example_ids[i] for i in near] for _, near in scored]
         return pa.StructArray.from_arrays(
             [pa.array([s for s, _ in scored], pa.float64()), pa.array(evidence, id_array)], names=["score", "evidence"]

@@ -16,10 +16,10 @@ def example_index(examples, toxic):
 def test_nearest_examples_equal_exhaustive_search():
     rng = np.random.default_rng(3)
     # made-up words with very different frequencies; one marks toxic texts
-    vocabulary = [a + b + c for a in "bdfgk" for b in "aeiou" for c in "lmnrst"]
+    vocabulary = [a + b + c + d for a in "bdfgk" for b in "aeiou" for c in "lmnrst" for d in ("", *"aeioubdfgk")]
 
     def text(toxic: bool) -> str:
-        words = [vocabulary[int(i)] for i in rng.zipf(1.3, 30) % len(vocabulary)]
+        words = [vocabulary[int(i)] for i in rng.zipf(1.2, 60) % len(vocabulary)]
         return " ".join(words + ["grobianish"] * toxic)
 
     toxic = [int(i % 4 == 0) for i in range(700)]
@@ -31,18 +31,18 @@ def test_nearest_examples_equal_exhaustive_search():
         at, weight = index.vector(words)
         dense[row, at] = weight
     np.testing.assert_allclose(np.linalg.norm(dense, axis=1), 1)
-    for i in range(60):
-        words = word_counts(text(i % 3 == 0) + " unheardof")
+    assert len(index.idf) > 1024 and len(index.row) > 0  # both kinds of postings
+    texts = [word_counts(text(i % 3 == 0) + " unheardof") for i in range(300)]
+    for words, (rows, near) in zip(texts, index.nearest(texts, 15), strict=True):
         at, weight = index.vector(words)
         every = dense[:, at] @ weight
-        rows, near = index.nearest(words, 15)
         np.testing.assert_allclose(near, np.sort(every)[::-1][:15])
         np.testing.assert_allclose(near, every[rows])
 
 
 def test_texts_without_a_known_word_and_no_examples():
     index = example_index([word_counts("calm words"), word_counts("")], [0, 1])
-    for text in (None, "", "123 !?", "unknown"):
-        assert index.score(text, 5) == (index.prior, [])
-    assert index.score("calm", 5)[1] == [0]
-    assert example_index([], []).score("any text", 5)[1] == []
+    texts = [None, "", "123 !?", "unknown", "calm"]
+    *others, calm = index.scores(texts, 5)
+    assert others == [(index.prior, [])] * 4 and calm[1] == [0]
+    assert [near for _, near in example_index([], []).scores(texts, 5)] == [[]] * 5
