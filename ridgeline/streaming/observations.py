@@ -22,12 +22,13 @@ from ridgeline.operators.stations import (
     READING_IDENTITY,
     is_reading,
     latest_versions,
+    merge_versions,
     means_from_totals,
     station_totals,
 )
 from ridgeline.session import list_dir
 from ridgeline.sources.observations import parse_observations
-from ridgeline.streaming.sinks import batch_writer, read_appended, read_latest, start, table_writer
+from ridgeline.streaming.sinks import batch_writer, read_appended, read_folded, read_latest, start, table_writer
 
 # --- running station means ------------------------------------------------
 
@@ -64,11 +65,14 @@ def read_station_means(spark: SparkSession, output: str) -> DataFrame:
 def start_latest_observations(feed: DataFrame, output: str, checkpoint: str,
                               available_now: bool = False) -> StreamingQuery:
     """Keep the newest delivered version of each valid reading current. An
-    older arrival never replaces a newer one, so files may come in any order;
-    each batch writes the readings it changed."""
+    older arrival never replaces a newer one, so files may come in any order.
+
+    Each batch writes its own newest versions, which are merged with those of
+    the other batches. No reading is kept in executor memory, since there are
+    nearly as many of them as rows."""
+    merge = table_writer(output, READING_IDENTITY, fold=merge_versions)
     return start(
-        latest_versions(parse_observations(feed)).writeStream.outputMode("update")
-        .foreachBatch(table_writer(output, READING_IDENTITY)),
+        feed.writeStream.foreachBatch(lambda batch, batch_id: merge(latest_versions(parse_observations(batch)), batch_id)),
         checkpoint,
         available_now,
     )
@@ -76,7 +80,7 @@ def start_latest_observations(feed: DataFrame, output: str, checkpoint: str,
 
 def read_latest_observations(spark: SparkSession, output: str) -> DataFrame:
     """One row per reading: its newest version and the number of versions."""
-    return read_latest(spark, output, READING_IDENTITY)
+    return read_folded(spark, output, merge_versions)
 
 
 # --- daily means, closed three days after the day -------------------------
