@@ -4,13 +4,15 @@ the whole dump against a brute-force reading with the standard library."""
 from __future__ import annotations
 
 import re
+import tracemalloc
 import urllib.parse
 import xml.parsers.expat
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.functions.html import lenient_body_hrefs, xml_body_hrefs
+from ridgeline.functions.html import batch_hrefs, lenient_body_hrefs, xml_body_hrefs
 from ridgeline.operators import links
 from ridgeline.plans import wiki
 
@@ -194,3 +196,14 @@ def test_repeated_page_names_brute_force(spark, sf001):
     want = {k: (len(v), len(set(v))) for k, v in kept.items() if len(v) >= 2}
     got = {r.page: (r.lines, r.distinct_html) for r in wiki.repeated_page_names(spark, sf001).collect()}
     assert got == want
+
+
+def test_a_batch_of_pages_is_not_copied():
+    page = _page("<a href='../A.html'/>" + "x" * 100_000)
+    pages = pa.array([page] * 200 + [None])
+    tracemalloc.start()
+    found = batch_hrefs(pages, xml_body_hrefs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.to_pylist() == [["../A.html"]] * 200 + [None]
+    assert peak < 20 * len(page)
