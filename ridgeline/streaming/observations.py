@@ -193,23 +193,20 @@ def read_daily_means(spark: SparkSession, output: str, ended: bool = False) -> D
 
 def _split_batch(clean_path: str, quarantine_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("reason", reject_reason("element", "value", "obs_date")).persist()
-        try:
-            clean = flagged.filter(F.col("reason").isNull()).select(
-                "station_id",
-                parse_date("obs_date").alias("obs_date"),
-                "element",
-                parse_int32("value").alias("value"),
-                *(c for c in ("m_flag", "q_flag", "s_flag", "obs_time", "source_file") if c in batch.columns),
-                "received_at",
-                F.col("obs_date").alias("obs_date_text"),
-                F.col("value").alias("value_text"),
-            )
-            clean.write.mode("overwrite").parquet(f"{clean_path}/batch={batch_id}")
-            flagged.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_path}/batch={batch_id}")
-        finally:
-            flagged.unpersist()
+        # the rows are read and checked for either table: keeping a whole batch costs far more
+        flagged = batch.withColumn("reason", reject_reason("element", "value", "obs_date"))
+        clean = flagged.filter(F.col("reason").isNull()).select(
+            "station_id",
+            parse_date("obs_date").alias("obs_date"),
+            "element",
+            parse_int32("value").alias("value"),
+            *(c for c in ("m_flag", "q_flag", "s_flag", "obs_time", "source_file") if c in batch.columns),
+            "received_at",
+            F.col("obs_date").alias("obs_date_text"),
+            F.col("value").alias("value_text"),
+        )
+        batch_writer(clean_path)(clean, batch_id)
+        batch_writer(quarantine_path)(flagged.filter(F.col("reason").isNotNull()), batch_id)
 
     return write
 
